@@ -97,6 +97,14 @@ STAGING_EVENTS = TableSpec(
     ),
 )
 
+# The event staging table keeps each row's source month (the log folder it was
+# read from) as a partition, so a scheduled run can replace its own slice.
+STAGING_EVENTS_BY_MONTH = TableSpec(
+    "staging_events",
+    T.StructType(STAGING_EVENTS.schema.fields + [T.StructField("log_month", S, True)]),
+    partition_by=("log_month",),
+)
+
 STAGING_SONGS = TableSpec(
     "staging_songs",
     struct(
@@ -145,7 +153,7 @@ TIME = TableSpec(
 )
 
 WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
-    STAGING_EVENTS, STAGING_SONGS, SONGPLAYS, USERS, SONGS, ARTISTS, TIME,
+    STAGING_EVENTS_BY_MONTH, STAGING_SONGS, SONGPLAYS, USERS, SONGS, ARTISTS, TIME,
 )
 STAR_TABLES: tuple[TableSpec, ...] = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 
