@@ -63,6 +63,35 @@ def decode(df: DataFrame, key: Column, codes: DataFrame, label_as: str,
     return out.drop(f"_k_{label_as}_src", f"_k_{label_as}")
 
 
+def keyed_lookup(codes: DataFrame) -> DataFrame:
+    """All named code lists as one lookup keyed by (list, code), first entry
+    winning, ready for broadcast.
+
+    Decoding several code columns against this one table lets Spark broadcast
+    it once and reuse the broadcast for every lookup join.
+    """
+    keyed = codes.select(F.concat_ws("\u0000", "format", "code").alias("_lk"), "ordinal",
+                         "label", "is_valid")
+    first = (keyed.groupBy("_lk")
+             .agg(F.min_by(F.struct("label", "is_valid"), "ordinal").alias("_e"))
+             .select("_lk", "_e.label", "_e.is_valid"))
+    return bounded_broadcast(first)
+
+
+def decode_in(df: DataFrame, lookup: DataFrame, list_name: str, key: Column, label_as: str,
+              valid_as: str | None = None) -> DataFrame:
+    """Add the label (and validity) of ``key`` in list ``list_name`` of a
+    ``keyed_lookup``; unmatched or NULL keys give NULL."""
+    probe = f"_probe_{label_as}"
+    side = f"_lookup_{label_as}"
+    out = df.withColumn(probe, F.concat(F.lit(list_name + "\u0000"), key))
+    matched = out.join(lookup.alias(side), F.col(probe) == F.col(f"{side}._lk"), "left")
+    keep = [F.col(f"`{c}`") for c in df.columns] + [F.col(f"{side}.label").alias(label_as)]
+    if valid_as:
+        keep.append(F.col(f"{side}.is_valid").alias(valid_as))
+    return matched.select(*keep)
+
+
 def first_containing(df: DataFrame, column: str, codes: DataFrame, out: str = "code") -> DataFrame:
     """For each distinct non-NULL value of ``column``, the code of the entry with
     the smallest ordinal whose label contains the value, ignoring case.

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,10 +60,11 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
 
     Counts per key are exact: they come from one partially aggregated group-by
     whose shuffle carries one row per key and partition. The total (NULL keys
-    included) is a scalar subquery, so no join or single-partition window is
-    needed.
+    included) is summed over those per-key counts, so the input is scanned
+    once; that last sum sees one row per distinct key (a port-code space of at
+    most a few thousand values), never the input rows.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
-    out = counts.withColumn("share", F.col("est_rows") / total)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
+    total = F.sum("est_rows").over(Window.partitionBy())
+    out = counts.withColumn("share", F.col("est_rows") / total).where(F.col(key).isNotNull())
     return out.where(F.col("share") >= F.lit(min_share))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.operators.quality import (
+    report_rows,
     check_not_empty,
     check_not_missing,
     check_not_null,
@@ -79,17 +80,50 @@ def row_retention_job(spark: SparkSession, root: str) -> DataFrame:
         check_row_retention(readings, imm.clean_weather(readings), "city_temps"))
 
 
+def fact_constraints(fact: DataFrame) -> DataFrame:
+    """Key and NOT NULL checks of ``songplays`` and of the ``time`` rows derived
+    from it, in one pass over the fact.
+
+    One aggregation with the grouping sets (playid) and (start_time) yields the
+    rows per play id and per start time; every check is a sum over those
+    groups. The fact is computed once, however many checks read it.
+    """
+    by_key = (fact.select("playid", "start_time", F.col("userid").isNull().alias("_no_user"))
+              .groupingSets([["playid"], ["start_time"]], "playid", "start_time")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("_no_user").alias("no_user"),
+                   F.grouping_id().alias("gid")))
+    on_play, on_time = F.col("gid") == 1, F.col("gid") == 2
+    zero = F.lit(0).cast("long")
+    agg = by_key.agg(
+        F.count_if(on_play & F.col("playid").isNotNull() & (F.col("n") > 1)).alias("playid_dup"),
+        F.coalesce(F.sum(F.when(on_play & F.col("playid").isNull(), F.col("n"))), zero)
+        .alias("playid_null"),
+        F.coalesce(F.sum(F.when(on_play, F.col("no_user"))), zero).alias("userid_null"),
+        F.count_if(on_time & F.col("start_time").isNotNull() & (F.col("n") > 1)).alias("time_dup"),
+        F.coalesce(F.sum(F.when(on_time & F.col("start_time").isNull(), F.col("n"))), zero)
+        .alias("time_null"))
+    return report_rows(agg, [
+        (SONGPLAYS.name, "unique_key", "playid", "playid_dup", "zero"),
+        (TIME.name, "unique_key", "start_time", "time_dup", "zero"),
+        (SONGPLAYS.name, "not_null", "playid", "playid_null", "zero"),
+        (SONGPLAYS.name, "not_null", "start_time", "time_null", "zero"),
+        (SONGPLAYS.name, "not_null", "userid", "userid_null", "zero"),
+        (TIME.name, "not_null", "start_time", "time_null", "zero"),
+    ])
+
+
 def music_constraints(fact: DataFrame, users: DataFrame, songs: DataFrame,
-                      artists: DataFrame, time: DataFrame) -> DataFrame:
-    """Declared-key and NOT NULL violations in the five music star tables."""
-    tables = {SONGPLAYS.name: fact, USERS.name: users, SONGS.name: songs,
-              ARTISTS.name: artists, TIME.name: time}
-    parts = []
-    for spec in (SONGPLAYS, USERS, SONGS, TIME):
-        parts += [check_unique_key(tables[spec.name], spec.name, k) for k in spec.key]
-    for spec in (SONGPLAYS, USERS, SONGS, ARTISTS, TIME):
-        parts.append(check_not_null(tables[spec.name], spec.name, spec.not_null))
-    return union_reports(parts)
+                      artists: DataFrame) -> DataFrame:
+    """Declared-key and NOT NULL violations in the five music star tables
+    (``time`` is checked through the fact it is derived from)."""
+    return union_reports([
+        fact_constraints(fact),
+        check_unique_key(users, USERS.name, "userid"),
+        check_unique_key(songs, SONGS.name, "songid"),
+        check_not_null(users, USERS.name, USERS.not_null),
+        check_not_null(songs, SONGS.name, SONGS.not_null),
+        check_not_null(artists, ARTISTS.name, ARTISTS.not_null),
+    ])
 
 
 def constraints_job(spark: SparkSession, root: str) -> DataFrame:
@@ -98,4 +132,4 @@ def constraints_job(spark: SparkSession, root: str) -> DataFrame:
     songs = read_table(spark, root, "song_files")
     fact = music.songplays(log, songs, whole_seconds=True)
     return music_constraints(fact, music.users_dim(log), music.songs_dim(songs),
-                             music.artists_dim(songs), music.time_dim(fact))
+                             music.artists_dim(songs))

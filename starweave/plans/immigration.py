@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.columns import code_text, sas_days_to_date
 from starweave.operators.cleaning import add_row_id, drop_missing, first_per_key
-from starweave.operators.lookups import decode, first_containing, keep_listed
+from starweave.operators.lookups import decode, decode_in, first_containing, keep_listed, keyed_lookup
 from starweave.operators.profile import null_profile, take_first
 from starweave.sources.code_lists import label_code_lists, port_code_list
 from starweave.sources.tables import read_table
@@ -104,20 +104,17 @@ def decode_arrivals(arrivals: DataFrame, codes: DataFrame) -> DataFrame:
     state list gets the catch-all label of code '99'. Labels are returned even
     for codes flagged not valid.
     """
-    def listed(name: str) -> DataFrame:
-        return codes.where(F.col("format") == name).select("ordinal", "code", "label")
-
+    lookup = keyed_lookup(codes)
     out = arrivals.select("cicid", "i94port", "i94cit", "i94res", "i94mode", "i94addr", "i94visa")
-    out = decode(out, F.col("i94port"), listed("$i94prtl"), "port_label")
-    countries = listed("i94cntyl")
-    out = decode(out, code_text("i94cit"), countries, "citizenship_label")
-    out = decode(out, code_text("i94res"), countries, "residence_label")
-    out = decode(out, code_text("i94mode"), listed("i94model"), "mode_label")
-    states = listed("i94addrl")
-    out = decode(out, F.col("i94addr"), states, "_state")
+    out = decode_in(out, lookup, "$i94prtl", F.col("i94port"), "port_label")
+    out = decode_in(out, lookup, "i94cntyl", code_text("i94cit"), "citizenship_label")
+    out = decode_in(out, lookup, "i94cntyl", code_text("i94res"), "residence_label")
+    out = decode_in(out, lookup, "i94model", code_text("i94mode"), "mode_label")
+    out = decode_in(out, lookup, "i94addrl", F.col("i94addr"), "_state")
     # Unknown states take the label of the catch-all code; the key is only set
     # where the first lookup missed, so this is an ordinary equi-join.
-    out = decode(out, F.when(F.col("_state").isNull(), F.lit("99")), states, "_state_other")
+    out = decode_in(out, lookup, "i94addrl", F.when(F.col("_state").isNull(), F.lit("99")),
+                    "_state_other")
     visa = F.lit(None).cast("string")
     for code, label in sorted(VISA_LABELS.items(), reverse=True):
         visa = F.when(F.col("i94visa") == float(code), F.lit(label)).otherwise(visa)

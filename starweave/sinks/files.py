@@ -18,14 +18,23 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
-                      replace: str = "static") -> None:
+                      replace: str = "static", spread: int | None = None) -> None:
     """Write ``df`` as Parquet in ``key=value`` folders of ``by``.
 
-    Rows are first rebalanced on the partition columns: rows of one partition
-    value meet in few tasks (few files per folder), while the adaptive planner
-    splits a value holding a large share of the rows across several tasks.
+    By default rows are rebalanced on the partition columns: rows of one
+    partition value meet in few tasks (few files per folder), while the
+    adaptive planner splits a value holding a large share of the rows across
+    several tasks. That suits few, large folders (a month of plays).
+
+    For many small folders (one per artist and year) the cost is per folder,
+    not per byte, so ``spread`` hash-distributes the folders over that many
+    tasks instead; each folder is still written by exactly one task.
     ``replace="dynamic"`` replaces only the partitions present in ``df``.
     """
-    (df.hint("rebalance", *by).write.mode(mode)
+    if spread:
+        df = df.repartition(spread, *by)
+    else:
+        df = df.hint("rebalance", *by)
+    (df.write.mode(mode)
      .option("partitionOverwriteMode", replace)
      .partitionBy(*by).parquet(path))
