@@ -65,9 +65,14 @@ def play_id(session_id: ColumnOrName, start_time: ColumnOrName) -> Column:
 
 
 def blank_to_null_int(text: ColumnOrName) -> Column:
-    """Text id to int: blank or empty text gives NULL, other non-numbers raise."""
+    """Text id to int: blank or empty text gives NULL; any other text that is
+    not an integer fails the job, whatever the session's ANSI setting."""
     t = _col(text)
-    return F.when(F.regexp_like(t, F.lit(r"^\s*$")), F.lit(None).cast("int")).otherwise(t.cast("int"))
+    parsed = t.try_cast("int")
+    return (F.when(F.regexp_like(t, F.lit(r"^\s*$")), F.lit(None).cast("int"))
+            .when(t.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("not an integer id: "), t)).cast("int"))
+            .otherwise(parsed))
 
 
 def whole_units(x: ColumnOrName) -> Column:
