@@ -3,8 +3,10 @@
 from starweave.sources.tables import (
     read_csv,
     read_json,
+    read_json_paths,
     read_parquet,
     read_sas,
     read_table,
+    render_slice,
     table_path,
 )

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.schemas import RAW_TABLES
@@ -47,6 +48,30 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
+def read_json_paths(spark: SparkSession, path: str, json_paths: list[str],
+                    schema: T.StructType) -> DataFrame:
+    """Read JSON-lines files through a list of JSON paths: path *i* fills
+    column *i* of ``schema``.
+
+    Keys are matched exactly as written in the paths (so a camelCase key can
+    fill a lower-case column); a path absent from a record gives NULL. Values
+    arrive as text and are cast to the schema's types.
+    """
+    if len(json_paths) != len(schema.fields):
+        raise ValueError(f"{len(json_paths)} paths for {len(schema.fields)} columns")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    cols = [F.get_json_object("value", p).cast(f.dataType).alias(f.name)
+            for p, f in zip(json_paths, schema.fields)]
+    return lines.where(F.length(F.trim("value")) > 0).select(*cols)
+
+
+def render_slice(template: str, **context: object) -> str:
+    """Fill a source path template from run parameters, so a scheduled run
+    reads only its own slice: ``render_slice("log_data/{year}/{month:02d}/",
+    year=2025, month=11)`` gives ``log_data/2025/11/``."""
+    return template.format(**context)
+
+
 def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | None = None,
              infer: bool = False) -> DataFrame:
     """Read delimited text with a header.
