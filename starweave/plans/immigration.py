@@ -159,6 +159,34 @@ def visa_mix_by_port(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"))
 
 
+def arrivals_by_state_month(clean: DataFrame, codes: DataFrame) -> DataFrame:
+    """Cleaned arrivals per destination state code and arrival month, with the
+    state's label; NULL or unlisted codes take the catch-all label of '99'."""
+    counts = clean.groupBy("i94addr", "i94yr", "i94mon").agg(F.count(F.lit(1)).alias("arrivals"))
+    lookup = keyed_lookup(codes)
+    out = decode_in(counts, lookup, "i94addrl", F.col("i94addr"), "_state")
+    out = decode_in(out, lookup, "i94addrl", F.when(F.col("_state").isNull(), F.lit("99")),
+                    "_state_other")
+    return out.select("i94addr", F.coalesce("_state", "_state_other").alias("state_label"),
+                      "i94yr", "i94mon", "arrivals")
+
+
+def port_weather_coverage(clean: DataFrame, weather: DataFrame) -> DataFrame:
+    """How much of the cleaned arrivals the arrival-weather fact can cover: ports
+    and arrivals in total and at ports with at least one weather row."""
+    counts = clean.groupBy("i94port").agg(F.count(F.lit(1)).alias("n"))
+    covered = weather.select("i94port").distinct().withColumn("_covered", F.lit(True))
+    joined = counts.join(covered, "i94port", "left")
+    has = F.col("_covered").isNotNull()
+    out = joined.agg(
+        F.count(F.lit(1)).alias("ports"), F.count_if(has).alias("ports_with_weather"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("arrivals"),
+        F.coalesce(F.sum(F.when(has, F.col("n"))), F.lit(0)).cast("long")
+        .alias("arrivals_with_weather"))
+    return out.withColumn("share", F.try_divide(F.col("arrivals_with_weather").cast("double"),
+                                                F.col("arrivals").cast("double")))
+
+
 def _both_days(df: DataFrame) -> DataFrame:
     a, d = F.col("arrdate"), F.col("depdate")
     return df.where(a.isNotNull() & d.isNotNull() & ~F.isnan(a) & ~F.isnan(d))
@@ -289,6 +317,14 @@ def arrival_temperature_correlation_job(spark: SparkSession, root: str) -> DataF
     return arrival_temperature_correlation(_clean_arrivals(spark, root), _weather(spark, root))
 
 
+def arrivals_by_state_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals_by_state_month(_clean_arrivals(spark, root), _codes(spark, root))
+
+
+def port_weather_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return port_weather_coverage(_clean_arrivals(spark, root), _weather(spark, root))
+
+
 def arrivals_null_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return null_profile(read_table(spark, root, "arrivals"))
 

@@ -249,6 +249,28 @@ def artist_play_counts(log: DataFrame, songs: DataFrame) -> DataFrame:
                                         F.count_distinct("userid").alias("listeners"))
 
 
+def listener_retention_weekly(log: DataFrame) -> DataFrame:
+    """Weekly cohort retention: for listeners whose first play fell in a week,
+    how many played again in each later week.
+
+    Weeks start on Monday. Plays shrink to distinct (user, week) pairs first, so
+    a heavy user contributes one row per week; the cohort size is the cohort's
+    week-0 count, taken by a window over the small per-cohort result.
+    """
+    plays = _plays(log).where(F.col("userid").isNotNull())
+    weeks = plays.select("userid", F.to_date(F.date_trunc("week", "start_time")).alias("week"))\
+        .distinct()
+    first = weeks.groupBy("userid").agg(F.min("week").alias("cohort_week"))
+    active = (weeks.join(first, "userid")
+              .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int")
+                       .alias("weeks_since"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    cohort = Window.partitionBy("cohort_week")
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("active_users"))).over(cohort)
+    return (active.withColumn("cohort_users", size)
+            .withColumn("retention", F.col("active_users") / F.col("cohort_users")))
+
+
 SONG_TUPLE = ["title", "artist_id", "artist_name", "duration", "year", "artist_location",
               "artist_latitude", "artist_longitude"]
 
@@ -356,5 +378,9 @@ def song_file_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     return song_file_duplicates(_songs(spark, root))
 
 
+def listener_retention_weekly_job(spark: SparkSession, root: str) -> DataFrame:
+    return listener_retention_weekly(_log(spark, root))
+
+
 def artist_location_variants_job(spark: SparkSession, root: str) -> DataFrame:
     return artist_location_variants(_songs(spark, root))
