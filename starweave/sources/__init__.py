@@ -4,8 +4,10 @@ from starweave.sources.tables import (
     read_csv,
     read_json,
     read_json_paths,
+    read_log_json,
     read_parquet,
     read_sas,
+    read_song_json,
     read_table,
     render_slice,
     table_path,

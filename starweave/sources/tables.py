@@ -48,6 +48,30 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
+def _with_file_name(df: DataFrame, anchor: str) -> DataFrame:
+    """Add ``file_name``: the file's path from the ``anchor`` folder name on."""
+    path = F.col("_metadata.file_path")
+    return df.withColumn("file_name", F.regexp_extract(path, f"({anchor}/.*)$", 1))
+
+
+def read_song_json(spark: SparkSession, path: str) -> DataFrame:
+    """Song metadata files (one JSON object per file, folders nested under
+    ``song_data``) as the ``song_files`` table, with each row's file path
+    from ``song_data/`` on as ``file_name``."""
+    fields = [f for f in RAW_TABLES["song_files"].fields if f.name != "file_name"]
+    df = read_json(spark, path, T.StructType(fields))
+    return _with_file_name(df, "song_data").select(*RAW_TABLES["song_files"].fieldNames())
+
+
+def read_log_json(spark: SparkSession, path: str) -> DataFrame:
+    """Daily event-log files (JSON lines under ``log_data/<year>/<month>/``) as
+    the ``listen_log`` table, with each row's file path from ``log_data/`` on as
+    ``file_name``. Keys keep the log's camelCase names."""
+    fields = [f for f in RAW_TABLES["listen_log"].fields if f.name != "file_name"]
+    df = read_json(spark, path, T.StructType(fields))
+    return _with_file_name(df, "log_data").select(*RAW_TABLES["listen_log"].fieldNames())
+
+
 def read_json_paths(spark: SparkSession, path: str, json_paths: list[str],
                     schema: T.StructType) -> DataFrame:
     """Read JSON-lines files through a list of JSON paths: path *i* fills

@@ -18,7 +18,7 @@ from starweave.functions.columns import (
     sas_days_to_date,
     whole_units,
 )
-from starweave.operators.cleaning import add_row_id, first_per_key
+from starweave.operators.cleaning import add_row_id
 from starweave.operators.lookups import first_containing
 from starweave.plans import immigration as imm
 from starweave.plans import music

@@ -14,7 +14,9 @@ from starweave.sources.tables import (
     read_csv,
     read_json,
     read_json_paths,
+    read_log_json,
     read_parquet,
+    read_song_json,
     read_table,
     render_slice,
 )
@@ -81,3 +83,27 @@ def test_partitioned_write_round_trip_keeps_types(spark, scratch):
 
 def test_render_slice():
     assert render_slice("log_data/{year}/{month:02d}/", year=2025, month=3) == "log_data/2025/03/"
+
+
+def _write_json_files(df, root, name_col):
+    """Write each distinct file name's rows as one JSON-lines file under root."""
+    by_file: dict[str, list[str]] = {}
+    for row in df.collect():
+        record = {k: v for k, v in row.asDict().items() if k != name_col}
+        by_file.setdefault(row[name_col], []).append(json.dumps(record))
+    for name, lines in by_file.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write("\n".join(lines) + "\n")
+
+
+def test_song_and_log_files_read_back_as_tables(spark, sf_small, scratch):
+    songs = read_table(spark, sf_small, "song_files")
+    log = read_table(spark, sf_small, "listen_log").where(F.col("file_name") < "log_data/2025/10/2025-10-08")
+    _write_json_files(songs, scratch, "file_name")
+    _write_json_files(log, scratch, "file_name")
+    got_songs = read_song_json(spark, f"{scratch}/song_data")
+    got_log = read_log_json(spark, f"{scratch}/log_data")
+    assert normalise(got_songs.collect()) == normalise(songs.collect())
+    assert normalise(got_log.collect()) == normalise(log.collect())
