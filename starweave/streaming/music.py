@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from starweave.functions.columns import blank_to_null_int, epoch_ms_to_timestamp
 from starweave.plans.music import songplays_lake, play_events
 from starweave.schemas import LISTEN_LOG
+from starweave.sinks.files import write_partitioned
 from starweave.sources.tables import read_parquet
-from starweave.streaming.common import days_filter, null_safe_match, path_exists
+from starweave.streaming.common import null_safe_match, path_exists
 
 FACT_WITH_PARTS = ["playid", "start_time", "userid", "level", "songid", "artistid", "sessionid",
                    "location", "user_agent", "year", "month"]
@@ -52,19 +53,37 @@ def _event_day(df: DataFrame) -> DataFrame:
     return df.withColumn("_day", F.to_date(epoch_ms_to_timestamp("ts")))
 
 
+def _day_folders(spark: SparkSession, target: str, days: list) -> list[str]:
+    """The existing ``_day=`` folders of ``target`` for the given days."""
+    folders = []
+    for day in days:
+        value = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        folder = f"{target}/_day={value}"
+        if path_exists(spark, folder):
+            folders.append(folder)
+    return folders
+
+
 def _append_new_rows(spark: SparkSession, rows: DataFrame, target: str, key_columns: list[str]) -> None:
-    """Append the rows of ``rows`` (partitioned by ``_day``) not already in ``target``."""
+    """Append the rows of ``rows`` (partitioned by ``_day``) not already in ``target``.
+
+    Only the day folders the batch touches are read (by path, so the rest of
+    the output is not even listed), and rows are compared NULL-safely on all
+    key columns. New rows are rebalanced on the day, so each micro-batch adds
+    few files per day folder.
+    """
     rows = rows.distinct().persist()
     try:
         new = rows
-        if path_exists(spark, target):
-            # The days of one micro-batch: a handful of partition values.
-            days = [r["_day"] for r in rows.select("_day").distinct().collect()]
-            existing = (spark.read.schema(rows.schema).parquet(target)
-                        .where(days_filter("_day", days)))
+        # The days of one micro-batch: a handful of partition values.
+        days = [r["_day"] for r in rows.select("_day").distinct().collect()]
+        folders = _day_folders(spark, target, days)
+        if folders:
+            existing = (spark.read.schema(rows.schema).option("basePath", target)
+                        .parquet(*folders))
             new = rows.alias("n").join(existing.alias("o"),
                                        null_safe_match("n", "o", key_columns), "left_anti")
-        new.write.mode("append").partitionBy("_day").parquet(target)
+        write_partitioned(new, target, ["_day"], mode="append")
     finally:
         rows.unpersist()
 
@@ -106,8 +125,7 @@ def active_users_stream(log_stream: DataFrame, target: str, checkpoint: str,
         try:
             counts = (plays.groupBy("hour_start").agg(F.count(F.lit(1)).alias("plays"))
                       .withColumn("batch_id", F.lit(batch_id)))
-            (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(counts_path))
+            write_partitioned(counts, counts_path, ["batch_id"], replace="dynamic")
             pairs = plays.select("hour_start", "userid").withColumn("_day", F.to_date("hour_start"))
             _append_new_rows(spark, pairs, pairs_path, ["hour_start", "userid", "_day"])
         finally:
