@@ -76,8 +76,11 @@ def blank_to_null_int(text: ColumnOrName) -> Column:
 
 
 def whole_units(x: ColumnOrName) -> Column:
-    """Round half away from zero to a whole number held as decimal(18,0)."""
-    return _col(x).cast(T.DecimalType(18, 0))
+    """Round half away from zero to a whole number held as decimal(18,0).
+
+    NaN, infinities and values beyond 18 digits have no such form and give NULL.
+    """
+    return _col(x).try_cast(T.DecimalType(18, 0))
 
 
 def sas_days_to_date(days: ColumnOrName, zero_is_null: bool = True) -> Column:

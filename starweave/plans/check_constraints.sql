@@ -11,7 +11,7 @@ fact AS (
            p.start_time, p.userid, p.level, s.song_id AS songid, s.artist_id AS artistid,
            p.sessionid, p.location, p.userAgent AS user_agent
     FROM plays p LEFT JOIN song_files s
-      ON s.title = p.song AND s.artist_name = p.artist AND CAST(round(s.duration) AS DECIMAL(18,0)) = CAST(round(p.length) AS DECIMAL(18,0))
+      ON s.title = p.song AND s.artist_name = p.artist AND TRY_CAST(round(s.duration) AS DECIMAL(18,0)) = TRY_CAST(round(p.length) AS DECIMAL(18,0))
 ),
 times AS (SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
        CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,

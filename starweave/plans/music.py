@@ -223,9 +223,9 @@ def late_log_rows(log: DataFrame) -> DataFrame:
     """Per log file: rows, and rows whose UTC day is before or after the file's day.
 
     The file's day is a function of its name, so grouping by both costs one
-    aggregation.
+    aggregation. A name without a date gives a NULL day and no late or early rows.
     """
-    file_day = F.to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})-events\.json$", 1))
+    file_day = F.try_to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})-events\.json$", 1))
     rows = log.select("file_name", file_day.alias("file_day"),
                       F.to_date(epoch_ms_to_timestamp("ts")).alias("_day"))
     return rows.groupBy("file_name", "file_day").agg(

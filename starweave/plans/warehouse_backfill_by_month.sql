@@ -11,7 +11,7 @@ plays AS (
 fact AS (
     SELECT p.ym FROM plays p LEFT JOIN song_files s
       ON s.title = p.song AND s.artist_name = p.artist
-     AND CAST(round(s.duration) AS DECIMAL(18,0)) = CAST(round(p.length) AS DECIMAL(18,0))
+     AND TRY_CAST(round(s.duration) AS DECIMAL(18,0)) = TRY_CAST(round(p.length) AS DECIMAL(18,0))
 ),
 months AS (SELECT y, m, y || m AS ym, count(*) AS staged_rows FROM staged GROUP BY y, m)
 SELECT CAST(mo.y AS INTEGER) AS slice_year, CAST(mo.m AS INTEGER) AS slice_month, mo.staged_rows,
