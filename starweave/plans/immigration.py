@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starweave.functions.columns import code_text, sas_days_to_date
 from starweave.operators.cleaning import add_row_id, drop_missing, first_per_key
 from starweave.operators.lookups import decode, decode_in, first_containing, keep_listed, keyed_lookup
-from starweave.operators.profile import null_profile, take_first
+from starweave.operators.profile import distinct_values, null_profile, take_first
 from starweave.sources.code_lists import label_code_lists, port_code_list
 from starweave.sources.tables import read_table
 
@@ -330,7 +330,7 @@ def arrivals_null_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mode_distinct_values_job(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "arrivals").select("i94mode").distinct()
+    return distinct_values(read_table(spark, root, "arrivals"), "i94mode")
 
 
 def arrivals_preview_job(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

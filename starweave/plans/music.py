@@ -27,6 +27,7 @@ from starweave.functions.columns import (
     play_id,
     whole_units,
 )
+from starweave.operators.cleaning import keep_equal
 from starweave.sources.tables import read_table
 
 PLAY_PAGE = "NextSong"
@@ -39,7 +40,7 @@ FACT_COLUMNS = ["playid", "start_time", "userid", "level", "songid", "artistid",
 
 def play_events(log: DataFrame) -> DataFrame:
     """Log rows that are song plays (page exactly 'NextSong'), all columns kept."""
-    return log.where(F.col("page") == F.lit(PLAY_PAGE))
+    return keep_equal(log, "page", PLAY_PAGE)
 
 
 def _plays(log: DataFrame) -> DataFrame:
@@ -57,6 +58,25 @@ def _plays(log: DataFrame) -> DataFrame:
     )
 
 
+def match_catalogue(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Left-join plays to catalogue rows with equal title, artist name and
+    duration, and shape the fact's columns.
+
+    ``plays`` carries ``_song``, ``_artist``, ``_length`` and the fact's play
+    columns; ``catalogue`` carries ``_title``, ``_name``, ``_duration``,
+    ``songid`` and ``artistid``. Unmatched plays keep NULL ids; a play matching
+    several catalogue rows appears once per match.
+    """
+    joined = plays.join(
+        catalogue,
+        (F.col("_song") == F.col("_title")) & (F.col("_artist") == F.col("_name"))
+        & (F.col("_length") == F.col("_duration")),
+        "left")
+    return joined.select(
+        play_id("sessionid", "start_time").alias("playid"), "start_time", "userid", "level",
+        "songid", "artistid", "sessionid", "location", "user_agent")
+
+
 def songplays(log: DataFrame, songs: DataFrame, whole_seconds: bool = False) -> DataFrame:
     """The songplays fact: every play with its start time, play id and any
     matching catalogue song and artist.
@@ -75,14 +95,7 @@ def songplays(log: DataFrame, songs: DataFrame, whole_seconds: bool = False) ->
     if whole_seconds:
         plays = plays.withColumn("_length", whole_units("_length"))
         catalogue = catalogue.withColumn("_duration", whole_units("_duration"))
-    joined = plays.join(
-        catalogue,
-        (F.col("_song") == F.col("_title")) & (F.col("_artist") == F.col("_name"))
-        & (F.col("_length") == F.col("_duration")),
-        "left")
-    return joined.select(
-        play_id("sessionid", "start_time").alias("playid"), "start_time", "userid", "level",
-        "songid", "artistid", "sessionid", "location", "user_agent")
+    return match_catalogue(plays, catalogue)
 
 
 def songplays_lake(log: DataFrame, songs: DataFrame) -> DataFrame:

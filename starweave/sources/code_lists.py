@@ -102,9 +102,3 @@ def label_code_lists(label_lines: DataFrame, file: str = "sas_labels") -> DataFr
         invalid = invalid | F.col("label").startswith(prefix)
     invalid = invalid | F.col("code").isin(list(INVALID_CODES))
     return codes.withColumn("is_valid", ~invalid)
-
-
-def code_list(label_lines: DataFrame, name: str) -> DataFrame:
-    """One named list of the SAS format file as ``(ordinal, code, label, is_valid)``."""
-    return (label_code_lists(label_lines).where(F.col("format") == F.lit(name))
-            .drop("format"))

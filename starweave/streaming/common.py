@@ -38,12 +38,3 @@ def null_safe_match(left: str, right: str, columns: Sequence[str]) -> Column:
     for c in columns:
         cond = cond & F.col(f"{left}.`{c}`").eqNullSafe(F.col(f"{right}.`{c}`"))
     return cond
-
-
-def days_filter(column: str, days: list) -> Column:
-    """Partition filter for a list of day values that may include NULL."""
-    present = [d for d in days if d is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(column).isNull()
-    return cond

@@ -102,3 +102,14 @@ def test_enforce_raises_only_on_blocking_checks(spark):
     with pytest.raises(DataQualityError, match="not_empty on empty"):
         enforce(report, ["not_empty"])
     enforce(report.where("check_name = 'unique_key'"), ["not_empty"])
+
+
+def test_profile_counts(spark):
+    from starweave.operators.profile import count_where, distinct_values, null_profile, row_count
+    df = spark.createDataFrame([(1.0, "a"), (None, "a"), (float("nan"), None)], "x double, s string")
+    assert row_count(df).first()["rows"] == 3
+    assert row_count(df.limit(0)).first()["rows"] == 0
+    assert count_where(df, F.col("s") == "a").first()["observed"] == 2
+    assert count_where(df.limit(0), F.col("s") == "a").first()["observed"] == 0
+    assert distinct_values(df, "x").count() == 3
+    assert tuple(null_profile(df).first()) == (1, 1)
