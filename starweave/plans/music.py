@@ -284,6 +284,35 @@ def listener_retention_weekly(log: DataFrame) -> DataFrame:
             .withColumn("retention", F.col("active_users") / F.col("cohort_users")))
 
 
+def level_change_funnel_daily(log: DataFrame) -> DataFrame:
+    """Per day: listeners who played as free, as paid, and listeners whose
+    level changed that day.
+
+    A level changes on a day when the user played at both levels that day, or
+    when the day's first play has another level than the last play of the
+    user's previous active day. Plays with the same timestamp are ordered
+    'free' before 'paid'. Plays first shrink to one row per user and day (a
+    grouped aggregation, so a heavy user costs no more than others); the
+    previous day then comes from a window over each user's days, at most one
+    row per day.
+    """
+    plays = _plays(log).where(F.col("userid").isNotNull() & F.col("level").isin("free", "paid"))
+    order = F.struct("start_time", "level")
+    days = plays.groupBy("userid", F.to_date("start_time").alias("day")).agg(
+        F.min_by("level", order).alias("first_level"),
+        F.max_by("level", order).alias("last_level"),
+        F.count_if(F.col("level") == "free").alias("_free"),
+        F.count_if(F.col("level") == "paid").alias("_paid"))
+    previous = F.lag("last_level").over(Window.partitionBy("userid").orderBy("day"))
+    switched = ((F.col("_free") > 0) & (F.col("_paid") > 0)) | \
+        (F.col("_previous").isNotNull() & (F.col("_previous") != F.col("first_level")))
+    marked = days.withColumn("_previous", previous).withColumn("_switched", switched)
+    return marked.groupBy("day").agg(
+        F.count_if(F.col("_free") > 0).alias("free_users"),
+        F.count_if(F.col("_paid") > 0).alias("paid_users"),
+        F.count_if("_switched").alias("switched_users"))
+
+
 SONG_TUPLE = ["title", "artist_id", "artist_name", "duration", "year", "artist_location",
               "artist_latitude", "artist_longitude"]
 
@@ -395,5 +424,9 @@ def listener_retention_weekly_job(spark: SparkSession, root: str) -> DataFrame:
     return listener_retention_weekly(_log(spark, root))
 
 
+def level_change_funnel_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return level_change_funnel_daily(_log(spark, root))
+
+
 def artist_location_variants_job(spark: SparkSession, root: str) -> DataFrame:
     return artist_location_variants(_songs(spark, root))
