@@ -58,7 +58,8 @@ def _plays(log: DataFrame) -> DataFrame:
     )
 
 
-def match_catalogue(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+def match_catalogue(plays: DataFrame, catalogue: DataFrame,
+                    salt_buckets: int | None = None) -> DataFrame:
     """Left-join plays to catalogue rows with equal title, artist name and
     duration, and shape the fact's columns.
 
@@ -66,18 +67,30 @@ def match_catalogue(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     columns; ``catalogue`` carries ``_title``, ``_name``, ``_duration``,
     ``songid`` and ``artistid``. Unmatched plays keep NULL ids; a play matching
     several catalogue rows appears once per match.
+
+    ``salt_buckets`` spreads each song's plays over that many join tasks: every
+    play gets a salt from a hash of its own columns (stable across task
+    retries) and every catalogue row is repeated once per salt. Batch jobs
+    leave it unset, since adaptive execution already splits skewed join
+    partitions; streaming micro-batches run without adaptive execution and use
+    it so that a hit song cannot pile into one task.
     """
-    joined = plays.join(
-        catalogue,
-        (F.col("_song") == F.col("_title")) & (F.col("_artist") == F.col("_name"))
-        & (F.col("_length") == F.col("_duration")),
-        "left")
+    cond = ((F.col("_song") == F.col("_title")) & (F.col("_artist") == F.col("_name"))
+            & (F.col("_length") == F.col("_duration")))
+    if salt_buckets and salt_buckets > 1:
+        plays = plays.withColumn("_salt", F.pmod(
+            F.xxhash64("sessionid", "start_time", "userid", "_song"), F.lit(salt_buckets)))
+        catalogue = catalogue.withColumn(
+            "_salt_c", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
+        cond = cond & (F.col("_salt") == F.col("_salt_c"))
+    joined = plays.join(catalogue, cond, "left")
     return joined.select(
         play_id("sessionid", "start_time").alias("playid"), "start_time", "userid", "level",
         "songid", "artistid", "sessionid", "location", "user_agent")
 
 
-def songplays(log: DataFrame, songs: DataFrame, whole_seconds: bool = False) -> DataFrame:
+def songplays(log: DataFrame, songs: DataFrame, whole_seconds: bool = False,
+              salt_buckets: int | None = None) -> DataFrame:
     """The songplays fact: every play with its start time, play id and any
     matching catalogue song and artist.
 
@@ -95,12 +108,13 @@ def songplays(log: DataFrame, songs: DataFrame, whole_seconds: bool = False) ->
     if whole_seconds:
         plays = plays.withColumn("_length", whole_units("_length"))
         catalogue = catalogue.withColumn("_duration", whole_units("_duration"))
-    return match_catalogue(plays, catalogue)
+    return match_catalogue(plays, catalogue, salt_buckets)
 
 
-def songplays_lake(log: DataFrame, songs: DataFrame) -> DataFrame:
+def songplays_lake(log: DataFrame, songs: DataFrame,
+                   salt_buckets: int | None = None) -> DataFrame:
     """The lake fact: exact matching, plus year and month for partitioning."""
-    fact = songplays(log, songs)
+    fact = songplays(log, songs, salt_buckets=salt_buckets)
     return fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
 
 

@@ -33,10 +33,15 @@ FACT_WITH_PARTS = ["playid", "start_time", "userid", "level", "songid", "artisti
                    "location", "user_agent", "year", "month"]
 
 
+# Join tasks each song's plays are spread over in a micro-batch (micro-batches
+# run without adaptive execution, so skewed join partitions are not split).
+STREAM_SALT_BUCKETS = 8
+
+
 def songplays_stream(log_stream: DataFrame, songs: DataFrame, target: str, checkpoint: str,
-                     available_now: bool = True):
+                     available_now: bool = True, salt_buckets: int = STREAM_SALT_BUCKETS):
     """Start the streaming songplays fact; returns the running query."""
-    fact = songplays_lake(log_stream, songs)
+    fact = songplays_lake(log_stream, songs, salt_buckets=salt_buckets)
     writer = (fact.writeStream.format("parquet").outputMode("append")
               .partitionBy("year", "month").option("checkpointLocation", checkpoint))
     if available_now:
