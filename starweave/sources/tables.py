@@ -7,6 +7,7 @@ read first. Parquet scans keep Spark's column pruning and filter pushdown.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import pandas as pd
@@ -117,28 +118,44 @@ def _sas_reader(schema: T.StructType, encoding: str, chunk_rows: int):
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path in batch["path"]:
-                local = path[len("file:"):] if path.startswith("file:") else path
-                with pd.read_sas(local, format="sas7bdat", encoding=encoding,
+            contents = batch["content"] if "content" in batch else [None] * len(batch)
+            for path, content in zip(batch["path"], contents):
+                if content is not None:
+                    source = io.BytesIO(content)
+                else:
+                    source = path[len("file:"):] if path.startswith("file:") else path
+                with pd.read_sas(source, format="sas7bdat", encoding=encoding,
                                  chunksize=chunk_rows) as chunks:
                     for chunk in chunks:
-                        out = pd.DataFrame({n: chunk[n] if n in chunk else None for n in names})
-                        yield out
+                        yield pd.DataFrame({n: chunk[n] if n in chunk else None for n in names})
 
     return read
 
 
-def read_sas(spark: SparkSession, paths: list[str] | str, schema: T.StructType,
-             encoding: str = "ISO-8859-1", chunk_rows: int = 200_000) -> DataFrame:
-    """Read ``.sas7bdat`` files as a Spark job, one task per file.
+def _is_local(path: str) -> bool:
+    return path.startswith("file:") or "://" not in path
+
 
-    The file list is distributed and each task decodes its file in chunks with
-    pandas on the executor, so no file passes through the driver. Columns are
-    selected by ``schema`` (missing ones come back NULL). Decoding is Python,
-    so land the result as Parquet once and point later jobs at the Parquet.
+def read_sas(spark: SparkSession, paths: list[str] | str, schema: T.StructType,
+             encoding: str = "ISO-8859-1", chunk_rows: int = 200_000,
+             from_content: bool | None = None) -> DataFrame:
+    """Read ``.sas7bdat`` files as a Spark job, about one task per file.
+
+    The listed files are range-partitioned by path over as many tasks as there
+    are files, and each task decodes its file in chunks with pandas on the
+    executor, so no file passes through the driver. Local files are opened by
+    path; files on other file systems (or with ``from_content=True``) are
+    handed to the task as bytes by Spark's binary file source, which limits
+    them to 2 GB each. Columns are selected by ``schema`` (missing ones come
+    back NULL; SAS missing values and blank text become NULL). Decoding is
+    Python, so land the result as Parquet once and point later jobs at it.
     """
     if isinstance(paths, str):
         paths = [paths]
-    files = (spark.read.format("binaryFile").load(paths).select("path")
-             .repartition(max(1, len(paths))))
+    if from_content is None:
+        from_content = not all(_is_local(p) for p in paths)
+    listed = spark.read.format("binaryFile").load(paths)
+    n_files = listed.select("path").count()
+    files = listed.select("path", "content") if from_content else listed.select("path")
+    files = files.repartitionByRange(max(1, n_files), "path")
     return files.mapInPandas(_sas_reader(schema, encoding, chunk_rows), schema)

@@ -47,3 +47,16 @@ def test_read_sas_selects_and_fills_columns(spark, scratch):
     got = read_sas(spark, f"{scratch}/c.sas7bdat", ARRIVALS)
     rows = sorted((r["cicid"], r["i94port"], r["arrdate"]) for r in got.collect())
     assert rows == [(1.0, "AAA", None), (2.0, None, None), (3.0, "BBB", None)]
+
+
+def test_read_sas_from_file_bytes(spark, scratch):
+    # Made-up arrival records spread over three export files.
+    for i in range(3):
+        write_sas7bdat(f"{scratch}/f{i}.sas7bdat", [("cicid", "d"), ("i94port", "s")],
+                       [(float(i * 10 + j), f"P{j}") for j in range(4)])
+    by_path = read_sas(spark, f"{scratch}/*.sas7bdat", ARRIVALS)
+    by_bytes = read_sas(spark, f"{scratch}/*.sas7bdat", ARRIVALS, from_content=True)
+    want = sorted((float(i * 10 + j), f"P{j}") for i in range(3) for j in range(4))
+    assert sorted((r["cicid"], r["i94port"]) for r in by_path.collect()) == want
+    assert sorted((r["cicid"], r["i94port"]) for r in by_bytes.collect()) == want
+    assert by_path.rdd.getNumPartitions() == 3
