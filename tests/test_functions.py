@@ -146,6 +146,7 @@ def test_row_ids_unique_across_partitions(spark):
 
 
 def _log(spark, rows):
+    """Log rows made up for a test; unnamed columns are NULL."""
     full = []
     for r in rows:
         base = dict.fromkeys(LISTEN_LOG.fieldNames())
@@ -155,6 +156,7 @@ def _log(spark, rows):
 
 
 def _songs(spark, rows):
+    """Song-file rows made up for a test; unnamed columns are NULL."""
     full = []
     for r in rows:
         base = dict.fromkeys(SONG_FILES.fieldNames())
@@ -195,6 +197,7 @@ def test_users_dim_latest_breaks_ties(spark):
 
 
 def test_fact_counts_distinct_combinations_but_modes_count_rows(spark):
+    # Made-up arrival records: two identical ones and one at another port.
     arrivals = spark.createDataFrame(
         [("P01", 20548.0, 1.0, 2.0)] * 2 + [("P02", 20549.0, 1.0, 2.0)],
         "i94port string, arrdate double, i94mode double, i94visa double")
