@@ -5,6 +5,7 @@ from starweave.sources.tables import (
     read_json,
     read_json_paths,
     read_log_json,
+    read_log_slice,
     read_parquet,
     read_sas,
     read_song_json,

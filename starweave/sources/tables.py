@@ -73,6 +73,17 @@ def read_log_json(spark: SparkSession, path: str) -> DataFrame:
     return _with_file_name(df, "log_data").select(*RAW_TABLES["listen_log"].fieldNames())
 
 
+def read_log_slice(spark: SparkSession, log_root: str, year: int, month: int) -> DataFrame:
+    """The log files of one run month only: ``<log_root>/<year>/<month>/``.
+
+    ``log_root`` is the ``log_data`` folder; other months' files are never
+    listed. Late rows stay with the file they were delivered in.
+    """
+    folder = render_slice("{root}/{year:04d}/{month:02d}/", root=log_root.rstrip("/"),
+                          year=year, month=month)
+    return read_log_json(spark, folder)
+
+
 def read_json_paths(spark: SparkSession, path: str, json_paths: list[str],
                     schema: T.StructType) -> DataFrame:
     """Read JSON-lines files through a list of JSON paths: path *i* fills

@@ -15,6 +15,7 @@ from starweave.sources.tables import (
     read_json,
     read_json_paths,
     read_log_json,
+    read_log_slice,
     read_parquet,
     read_song_json,
     read_table,
@@ -107,3 +108,6 @@ def test_song_and_log_files_read_back_as_tables(spark, sf_small, scratch):
     got_log = read_log_json(spark, f"{scratch}/log_data")
     assert normalise(got_songs.collect()) == normalise(songs.collect())
     assert normalise(got_log.collect()) == normalise(log.collect())
+    october = read_log_slice(spark, f"{scratch}/log_data", 2025, 10)
+    assert normalise(october.collect()) == normalise(
+        log.where(F.col("file_name").startswith("log_data/2025/10/")).collect())
