@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starweave.session import shared_dir
+
 
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], value: Column, name: str,
@@ -32,8 +34,14 @@ def distinct_exact_when_small(df: DataFrame, keys: Sequence[str], value: str, na
     (the margin is far beyond the sketch's error), so every group whose true
     count is at most ``exact_up_to`` gets its exact count, and large groups keep
     the estimate. Group keys are non-NULL here.
+
+    The estimates (one row per group) are checkpointed to the shared
+    checkpoint folder, so the input is sketched once even though the estimates
+    feed both the recount and the result; when no group is small the recount
+    reads nothing.
     """
-    estimates = approx_distinct_by(df, keys, F.col(value), "_estimate", rsd)
+    shared_dir(df.sparkSession)
+    estimates = approx_distinct_by(df, keys, F.col(value), "_estimate", rsd).checkpoint(eager=True)
     small = estimates.where(F.col("_estimate") <= 2 * exact_up_to).select(*keys)
     # The adaptive planner measures the small-group list at runtime and
     # broadcasts it only if it is under its size threshold.
