@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.functions.columns import is_missing
-from starweave.operators.lookups import bounded_broadcast
 from starweave.operators.quality import (
     report_rows,
     check_not_empty,
@@ -81,25 +79,9 @@ def _retention(table: str, counts: DataFrame) -> DataFrame:
 
 
 def row_retention_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rows before and after cleaning arrivals and temperatures, one pass each.
-
-    Arrivals are left-joined to the (de-duplicated, broadcast) port codes with
-    a match flag, so one aggregation counts all rows and the rows the port
-    filter keeps. Cleaning temperatures keeps one row per (City, Country) with
-    a usable reading, so its row count is the number of such distinct pairs,
-    counted in the same aggregation as all rows.
-    """
-    arrivals = read_table(spark, root, "arrivals")
-    codes = bounded_broadcast(imm._ports(spark, root).select(F.col("code").alias("_code"))
-                              .distinct().withColumn("_listed", F.lit(True)))
-    flagged = arrivals.select("i94port").join(codes, F.col("i94port") == F.col("_code"), "left")
-    kept_arrivals = flagged.agg(F.count(F.lit(1)).alias("before"),
-                                F.count_if(F.col("_listed").isNotNull()).alias("after"))
-    readings = read_table(spark, root, "city_temps")
-    usable = ~is_missing("AverageTemperature", readings.schema["AverageTemperature"].dataType)
-    kept_readings = readings.agg(
-        F.count(F.lit(1)).alias("before"),
-        F.count_distinct(F.when(usable, F.struct("City", "Country"))).alias("after"))
+    """Rows before and after cleaning arrivals and temperatures, one pass each."""
+    kept_arrivals = imm.arrivals_kept(read_table(spark, root, "arrivals"), imm._ports(spark, root))
+    kept_readings = imm.readings_kept(read_table(spark, root, "city_temps"))
     return _retention("arrivals", kept_arrivals).unionByName(
         _retention("city_temps", kept_readings))
 

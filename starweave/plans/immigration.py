@@ -19,9 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.functions.columns import code_text, sas_days_to_date
+from starweave.functions.columns import code_text, is_missing, sas_days_to_date
 from starweave.operators.cleaning import add_row_id, drop_missing, first_per_key
-from starweave.operators.lookups import decode, decode_in, first_containing, keep_listed, keyed_lookup
+from starweave.operators.lookups import (
+    bounded_broadcast,
+    decode,
+    decode_in,
+    first_containing,
+    keep_listed,
+    keyed_lookup,
+)
 from starweave.operators.profile import distinct_values, null_profile, take_first
 from starweave.sources.code_lists import label_code_lists, port_code_list
 from starweave.sources.tables import read_table
@@ -187,6 +194,30 @@ def port_weather_coverage(clean: DataFrame, weather: DataFrame) -> DataFrame:
                                                 F.col("arrivals").cast("double")))
 
 
+def arrivals_kept(arrivals: DataFrame, ports: DataFrame) -> DataFrame:
+    """One row: arrival rows before and after the port filter, in one pass.
+
+    Arrivals are left-joined to the de-duplicated, broadcast port codes with a
+    match flag, so one aggregation counts all rows and the rows kept.
+    """
+    codes = bounded_broadcast(ports.select(F.col("code").alias("_code")).distinct()
+                              .withColumn("_listed", F.lit(True)))
+    flagged = arrivals.select("i94port").join(codes, F.col("i94port") == F.col("_code"), "left")
+    return flagged.agg(F.count(F.lit(1)).alias("before"),
+                       F.count_if(F.col("_listed").isNotNull()).alias("after"))
+
+
+def readings_kept(readings: DataFrame) -> DataFrame:
+    """One row: readings before and after cleaning, in one pass.
+
+    Cleaning keeps one row per (City, Country) with a usable reading, so the
+    kept count is the number of such distinct pairs.
+    """
+    usable = ~is_missing("AverageTemperature", readings.schema["AverageTemperature"].dataType)
+    return readings.agg(F.count(F.lit(1)).alias("before"),
+                        F.count_distinct(F.when(usable, F.struct("City", "Country"))).alias("after"))
+
+
 def _both_days(df: DataFrame) -> DataFrame:
     a, d = F.col("arrdate"), F.col("depdate")
     return df.where(a.isNotNull() & d.isNotNull() & ~F.isnan(a) & ~F.isnan(d))
