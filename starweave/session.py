@@ -50,6 +50,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            # Named as a session setting only: let checkpoint() use it too.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
