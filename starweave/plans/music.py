@@ -30,11 +30,9 @@ from starweave.functions.columns import (
 from starweave.operators.cleaning import keep_equal
 from starweave.sources.tables import read_table
 
+# The page value that marks a log row as a song play.
 PLAY_PAGE = "NextSong"
 
-FACT_COLUMNS = ["playid", "start_time", "userid", "level", "songid", "artistid",
-                "sessionid", "location", "user_agent"]
-
 
 # Builders -----------------------------------------------------------------------
 
