@@ -93,12 +93,17 @@ def _append_new_rows(spark: SparkSession, rows: DataFrame, target: str, key_colu
         rows.unpersist()
 
 
+def write_dedup_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Add a micro-batch's log rows not yet in ``target``; replaying a batch
+    (after a failure between writing and committing) adds nothing."""
+    columns = [f.name for f in LISTEN_LOG.fields] + ["_day"]
+    _append_new_rows(batch.sparkSession, _event_day(batch), target, columns)
+
+
 def dedup_stream(log_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Start the de-duplicating log stream; returns the running query."""
-    columns = [f.name for f in LISTEN_LOG.fields]
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _append_new_rows(batch.sparkSession, _event_day(batch), target, columns + ["_day"])
+        write_dedup_batch(batch, batch_id, target)
 
     writer = (log_stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -119,22 +124,26 @@ def _hourly_plays(batch: DataFrame) -> DataFrame:
     return plays.where(F.col("userid").isNotNull())
 
 
+def write_active_users_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Record a micro-batch's plays per hour (replacing that batch's earlier
+    counts) and its new (hour, user) pairs; replaying a batch changes nothing."""
+    plays = _hourly_plays(batch).persist()
+    try:
+        counts = (plays.groupBy("hour_start").agg(F.count(F.lit(1)).alias("plays"))
+                  .withColumn("batch_id", F.lit(batch_id)))
+        write_partitioned(counts, f"{target}/plays", ["batch_id"], replace="dynamic")
+        pairs = plays.select("hour_start", "userid").withColumn("_day", F.to_date("hour_start"))
+        _append_new_rows(batch.sparkSession, pairs, f"{target}/pairs",
+                         ["hour_start", "userid", "_day"])
+    finally:
+        plays.unpersist()
+
+
 def active_users_stream(log_stream: DataFrame, target: str, checkpoint: str,
                         available_now: bool = True):
     """Start the hourly active-listener stream; returns the running query."""
-    pairs_path, counts_path = f"{target}/pairs", f"{target}/plays"
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        plays = _hourly_plays(batch).persist()
-        try:
-            counts = (plays.groupBy("hour_start").agg(F.count(F.lit(1)).alias("plays"))
-                      .withColumn("batch_id", F.lit(batch_id)))
-            write_partitioned(counts, counts_path, ["batch_id"], replace="dynamic")
-            pairs = plays.select("hour_start", "userid").withColumn("_day", F.to_date("hour_start"))
-            _append_new_rows(spark, pairs, pairs_path, ["hour_start", "userid", "_day"])
-        finally:
-            plays.unpersist()
+        write_active_users_batch(batch, batch_id, target)
 
     writer = (log_stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

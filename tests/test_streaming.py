@@ -89,3 +89,20 @@ def test_arrival_counts_stream_updates_late_days(spark, sf_small, scratch):
             .groupBy("i94port", sas_days_to_date("arrdate").alias("arrival_date"))
             .agg(F.count(F.lit(1)).alias("arrivals")))
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_replayed_batches_add_nothing(spark, sf_small, scratch):
+    log = read_table(spark, sf_small, "listen_log")
+    first = log.where(F.col("file_name") < "log_data/2025/11/")
+    second = log.where(F.col("file_name") >= "log_data/2025/11/")
+    # A batch written, then replayed after a failure before its commit.
+    for batch_id, batch in ((0, first), (1, second), (1, second)):
+        log_streams.write_dedup_batch(batch, batch_id, f"{scratch}/dedup")
+        log_streams.write_active_users_batch(batch, batch_id, f"{scratch}/active")
+    got = log_streams.read_dedup_sink(spark, f"{scratch}/dedup")
+    assert normalise(got.collect()) == normalise(log.distinct().collect())
+    hourly = log_streams.read_active_users(spark, f"{scratch}/active")
+    plays = log_streams._hourly_plays(log)
+    want = plays.groupBy("hour_start").agg(F.count_distinct("userid").alias("users"),
+                                           F.count(F.lit(1)).alias("plays"))
+    assert normalise(hourly.collect()) == normalise(want.collect())
