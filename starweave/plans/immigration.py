@@ -232,6 +232,24 @@ def stay_length_by_visa(clean: DataFrame) -> DataFrame:
                                         F.max("_days").alias("max_days"))
 
 
+def stay_length_by_port(clean: DataFrame) -> DataFrame:
+    """Per port: stays with a valid departure, mean and longest stay in days,
+    and the approximate median and 90th-percentile stay.
+
+    Quantiles come from mergeable summaries (a returned value's rank is within
+    1/10,000 of the port's stays of the exact rank), so a port holding a large
+    share of arrivals never gathers its rows in one task.
+    """
+    stays = _both_days(clean).where(F.col("depdate") >= F.col("arrdate"))\
+        .withColumn("_days", F.col("depdate") - F.col("arrdate"))
+    q = F.percentile_approx("_days", [0.5, 0.9], 10_000)
+    out = stays.groupBy("i94port").agg(
+        F.count(F.lit(1)).alias("stays"), F.avg("_days").alias("mean_days"),
+        F.max("_days").alias("max_days"), q.alias("_q"))
+    return out.select("i94port", "stays", "mean_days", "max_days",
+                      F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"))
+
+
 def departure_before_arrival(arrivals: DataFrame) -> DataFrame:
     """One row: records departing before they arrived, and all records."""
     a, d = F.col("arrdate"), F.col("depdate")
@@ -336,6 +354,10 @@ def stay_length_by_visa_job(spark: SparkSession, root: str) -> DataFrame:
     return stay_length_by_visa(_clean_arrivals(spark, root))
 
 
+def stay_length_by_port_job(spark: SparkSession, root: str) -> DataFrame:
+    return stay_length_by_port(_clean_arrivals(spark, root))
+
+
 def departure_before_arrival_count_job(spark: SparkSession, root: str) -> DataFrame:
     return departure_before_arrival(read_table(spark, root, "arrivals"))
 

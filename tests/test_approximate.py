@@ -69,3 +69,24 @@ def test_age_quantile_ranks_within_one_percent(spark, sf_mid):
 def test_user_ids_cast_like_the_fact(spark):
     df = spark.createDataFrame([(" 12 ",), ("",)], "u string")
     assert [r[0] for r in df.select(blank_to_null_int("u")).collect()] == [12, None]
+
+
+def test_stay_length_by_port(spark, sf_mid):
+    clean = imm._clean_arrivals(spark, sf_mid)
+    got = {r["i94port"]: r for r in imm.stay_length_by_port(clean).collect()}
+    valid = clean.where(F.col("arrdate").isNotNull() & F.col("depdate").isNotNull()
+                        & ~F.isnan("arrdate") & ~F.isnan("depdate")
+                        & (F.col("depdate") >= F.col("arrdate")))
+    stays: dict[str, list[float]] = {}
+    for r in valid.select("i94port", (F.col("depdate") - F.col("arrdate")).alias("d")).collect():
+        stays.setdefault(r["i94port"], []).append(r["d"])
+    assert got.keys() == stays.keys()
+    for port, values in stays.items():
+        values.sort()
+        n = len(values)
+        row = got[port]
+        assert (row["stays"], row["max_days"]) == (n, values[-1])
+        assert abs(row["mean_days"] - sum(values) / n) < 1e-9
+        for q, col in ((0.5, "p50_days"), (0.9, "p90_days")):
+            lo, hi = bisect.bisect_left(values, row[col]), bisect.bisect_right(values, row[col])
+            assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1, (port, col)
