@@ -61,3 +61,10 @@ def test_code_lookup_broadcast_once(spark, sf_small):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ReusedExchange") >= 5
+
+
+def test_month_slice_filter_reaches_the_scan(spark, sf_small):
+    from starweave.plans.warehouse import month_slice
+    from starweave.sources.tables import read_table
+    plan = _plan(month_slice(read_table(spark, sf_small, "listen_log"), 2025, 11).select("ts"))
+    assert "StringStartsWith(file_name,log_data/2025/11/)" in plan
