@@ -218,6 +218,26 @@ def readings_kept(readings: DataFrame) -> DataFrame:
                         F.count_distinct(F.when(usable, F.struct("City", "Country"))).alias("after"))
 
 
+def port_airports(ports: DataFrame, airports: DataFrame) -> DataFrame:
+    """Airfields in each curated port's city: one row per (port, airfield)
+    whose municipality equals the port label's city (the text before its first
+    comma), ignoring case and surrounding spaces, with the airfield's
+    coordinates as numbers (``coordinates`` holds "longitude, latitude").
+
+    An equi-join on the upper-cased city; the port list is a fixed file and is
+    broadcast after its size check.
+    """
+    city = F.upper(F.trim(F.regexp_extract("label", r"^([^,]*)", 1)))
+    listed = bounded_broadcast(ports.select("code", city.alias("_city")))
+    fields = airports.select(
+        F.upper(F.trim("municipality")).alias("_place"), "ident", "name", "type", "iata_code",
+        F.trim(F.get(F.split("coordinates", ","), 0)).try_cast("double").alias("longitude"),
+        F.trim(F.get(F.split("coordinates", ","), 1)).try_cast("double").alias("latitude"))
+    return (listed.join(fields, F.col("_city") == F.col("_place"))
+            .select(F.col("code").alias("i94port"), F.col("_city").alias("city"), "ident",
+                    "name", "type", "iata_code", "longitude", "latitude"))
+
+
 def _both_days(df: DataFrame) -> DataFrame:
     a, d = F.col("arrdate"), F.col("depdate")
     return df.where(a.isNotNull() & d.isNotNull() & ~F.isnan(a) & ~F.isnan(d))
@@ -391,5 +411,9 @@ def arrivals_preview_job(spark: SparkSession, root: str, n: int = 100) -> DataFr
     return take_first(read_table(spark, root, "arrivals").select(*cols), n, cols)
 
 
+def port_airports_job(spark: SparkSession, root: str) -> DataFrame:
+    return port_airports(_ports(spark, root), read_table(spark, root, "airport_codes"))
+
+
 def airport_codes_scan_job(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "airport_codes")
