@@ -14,6 +14,9 @@ Layout:
   quality checks, approximate aggregates).
 * ``plans``     - the music and immigration models and their pipelines.
 * ``streaming`` - incremental versions of the log and arrival jobs.
+* ``schemas``   - declared schemas of the inputs and of the built tables.
+* ``session``   - the settings the jobs are written for and the shared folder.
+* ``cli``       - the command line for the pipelines (``python -m starweave``).
 """
 
 __version__ = "0.1.0"
