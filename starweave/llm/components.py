@@ -20,18 +20,18 @@ def components(links: DataFrame) -> DataFrame:
     edges = kept(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a != b").distinct())
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.union(edges.groupBy("a").agg(F.min("b").alias("b"))).distinct()
+        both = _each(edges, ("a", "b"), ("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
-        edges = kept(small.select("a", F.col("m").alias("b"))
-                     .union(small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")))
-                     .distinct())
-        unsettled = edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
-        if unsettled.isEmpty() and edges.groupBy("a").count().where("count > 1").isEmpty():
-            break
-    roots = edges.select(F.col("b").alias("id")).distinct()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(
-        roots.select("id", F.col("id").alias("root")))
+        edges = kept(_each(large.join(least, "a"), ("a", "m"), ("b", "m")).where("a != b").distinct())
+        pointed_at = edges.select(F.col("b").alias("a")).distinct()
+        if (edges.join(pointed_at, "a", "left_semi").isEmpty()
+                and edges.groupBy("a").count().where("count > 1").isEmpty()):
+            return _each(edges, ("a", "b"), ("b", "b")).distinct().toDF("id", "root")
+
+
+def _each(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """One row (a, b) for each pair of columns."""
+    return rows.select(F.explode(F.array(*[
+        F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])).alias("e")).select("e.*")

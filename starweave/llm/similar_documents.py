@@ -6,9 +6,9 @@ candidates. A candidate pair is compared a few values at a time and dropped as
 soon as it is improbable that it reaches the threshold; what is left is
 verified on the whole shingle sets.
 
-Large groups are not compared pair by pair. In a large bucket every text meets
-two leading texts first; only texts of such a bucket that then still lie in
-different classes meet each other.
+Large groups are not compared pair by pair: texts of a large bucket meet a
+leading text first, and each other only if they then still lie in different
+classes.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.llm.candidates import links_in_buckets
 from starweave.llm.components import components
 from starweave.llm.shingles import shingle_sets
 from starweave.llm.tables import kept, table
@@ -31,7 +32,6 @@ THRESHOLD = 0.8
 BANDS, BAND_VALUES = 40, 6  # a pair at 0.8 is missed once in 200,000 times
 LOOK = 24                   # values compared at a time
 TOLERANCE = 1e-4            # drop a pair when it reaches the threshold less probably
-SMALL_BUCKET = 8            # up to here all pairs of a bucket are candidates
 SALTS = 16
 
 _rng = np.random.default_rng(11)
@@ -149,39 +149,11 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     ones = same.where("doc_id = first").select("doc_id").distinct()
     leading = kept(signed.join(ones, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    bands = leading.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    order = F.struct(F.xxhash64("doc_id", F.col("band") % 2), "doc_id")
-    buckets = (bands.groupBy("band", "key").agg(F.count("*").alias("size"), F.min(order).alias("lead"))
-               .where("size > 1").select("band", "key", "size", F.col("lead.doc_id").alias("lead")))
-    members = kept(bands.join(buckets, ["band", "key"]))
-    small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("band", "key").agg(
-        F.sort_array(F.collect_list("doc_id")).alias("ids"))
-    a_of = small.select(F.explode(F.transform("ids", lambda x, i: F.struct(
-        x.alias("a"), F.slice("ids", i + 2, F.lit(SMALL_BUCKET)).alias("more")))).alias("p"))
-    pairs = (a_of.select("p.a", F.explode("p.more").alias("b"))
-             .union(members.where((F.col("size") > SMALL_BUCKET) & (F.col("doc_id") != F.col("lead")))
-                    .select(F.col("lead").alias("a"), F.col("doc_id").alias("b")))
-             .distinct())
+    buckets = leading.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key")).select(
+        "id", F.xxhash64("band", "key").alias("key"))
     values = leading.select("doc_id", "values")
-    links = _links(pairs, texts, values, threshold)
-
-    # Texts of a large bucket that are still apart meet one by one.
-    large = members.where(F.col("size") > SMALL_BUCKET).select("band", "key", "doc_id")
-    known = components(links)
-    placed = large.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "root", F.coalesce("root", "doc_id"))
-    counts = placed.groupBy("band", "key", "root").agg(F.count("*").alias("n"))
-    main = (counts.groupBy("band", "key").agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("roots"))
-            .where("roots > 1").select("band", "key", F.col("m.root").alias("main")))
-    mixed = kept(placed.join(main, ["band", "key"]))
-    apart = mixed.where("root != main").select("band", "key", F.col("doc_id").alias("b"), F.col("root").alias("b_root"))
-    more = (mixed.select("band", "key", F.col("doc_id").alias("a"), "root").join(apart, ["band", "key"])
-            .where("root != b_root").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                             ["a", "b"], "left_anti"))
-    links = links.union(_links(more, texts, values, threshold))
-
-    roots = components(links.select("a", "b"))
+    links = links_in_buckets(buckets, lambda pairs: _links(pairs, texts, values, threshold))
+    roots = components(links)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first")
                .agg(F.count("*").alias("links")))
     found = (same.join(roots.withColumnRenamed("id", "first"), "first", "left").join(degrees, "first", "left")

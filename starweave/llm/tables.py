@@ -18,9 +18,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def kept(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once and kept in the shared checkpoint folder."""
+    """``rows`` computed once and kept in the shared checkpoint folder.
+
+    The columns travel as one: a checkpoint remembers constraints between
+    columns under names that a later union of its rows may not find.
+    """
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.select(F.struct(*rows.columns).alias("row")).checkpoint().select("row.*")
 
 
 def word_count(text: Column) -> Column:
