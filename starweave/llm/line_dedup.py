@@ -53,19 +53,18 @@ def _buckets(lines: DataFrame) -> DataFrame:
 
 def _shingle_set(line: str) -> Column:
     every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.array_distinct(F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(every))
+    return F.array_distinct(F.transform(
+        F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(every), lambda s: F.xxhash64(s)))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    pairs = kept(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = kept(lines.select("line_id", "line").join(ids, "line_id", "left_semi").groupBy("line_id")
-                 .agg(F.first("line").alias("line")))
+    sets = kept(lines.select("line_id", "line").join(ids, "line_id", "left_semi").groupBy("line_id")
+                .agg(F.first("line").alias("line")).select("line_id", _shingle_set("line").alias("shingles")))
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("line").alias(f"{side}_line")), side)
-    sets = pairs.select("a", "b", _shingle_set("a_line").alias("x"), _shingle_set("b_line").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return kept(sets.where(both >= threshold * (F.size("x") + F.size("y") - both)).select("a", "b"))
+        pairs = pairs.join(sets.select(F.col("line_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
+    sizes, both = F.size("a_set") + F.size("b_set"), F.size(F.array_intersect("a_set", "b_set"))
+    return kept(pairs.where(both * (1 + threshold) >= threshold * sizes - 1e-9).select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
