@@ -99,6 +99,13 @@ class Parcel:
         return runs, lengths, first, which
 
 
+def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places that belong to it, in order."""
+    order = np.argsort(shard, kind="stable")
+    shards, begins = np.unique(shard[order], return_index=True)
+    yield from zip(shards.tolist(), np.split(order, begins[1:]))
+
+
 def _anchors(window: int, shards: int):
     """Each parcel's different anchors by shard, marked if two of its documents have them."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,9 +120,9 @@ def _anchors(window: int, shards: int):
                 shared = docs[begins] != docs[ends] if len(values) else begins.astype(bool)
                 values = values[begins]
                 shard = (values % np.uint64(shards)).astype(np.int64)
-                for s, places in pd.Series(np.arange(len(values))).groupby(shard):
-                    yield pd.DataFrame({"shard": [s], "parcel": [row.parcel], "anchors": [values[places].tobytes()],
-                                        "shared": [shared[places].tobytes()]})
+                rows = [(s, row.parcel, values[places].tobytes(), shared[places].tobytes())
+                        for s, places in _by_shard(shard)]
+                yield pd.DataFrame(rows, columns=["shard", "parcel", "anchors", "shared"])
     return run
 
 
@@ -144,14 +151,14 @@ def _passages(window: int, shards: int):
                 owner = np.full(len(first), np.iinfo(np.int64).max)
                 np.minimum.at(owner, which, p.doc_ids[p.docs[runs]])
                 shard = (p.anchors[runs[first]] % np.uint64(shards)).astype(np.int64)
-                for s, places in pd.Series(np.arange(len(first))).groupby(shard):
+                rows = []
+                for s, places in _by_shard(shard):
                     chosen = first[places]
                     sizes = lengths[chosen] + window - 1
                     at = np.repeat(p.windows[runs[chosen]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                    yield pd.DataFrame({"shard": [s], "parcel": [row.parcel], "sizes": [sizes.tobytes()],
-                                        "owners": [owner[places].tobytes()],
-                                        "words": [(p.words[at] >> np.uint64(24)).astype("<u8").view(np.uint8)
-                                                  .reshape(-1, 8)[:, :5].tobytes()]})
+                    words = (p.words[at] >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
+                    rows.append((s, row.parcel, sizes.tobytes(), owner[places].tobytes(), words.tobytes()))
+                yield pd.DataFrame(rows, columns=["shard", "parcel", "sizes", "owners", "words"])
     return run
 
 
