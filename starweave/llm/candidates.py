@@ -17,11 +17,13 @@ def _pair(a: Column | str, b: Column | str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def links_in_buckets(buckets: DataFrame, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def links_in_buckets(buckets: DataFrame, checker: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
+                     ) -> DataFrame:
     """Links that connect all similar items sharing a bucket.
 
-    ``buckets`` has id (long) and key (long): an item's buckets. ``check``
-    takes distinct pairs (a, b) and returns those that are similar. In a small
+    ``buckets`` has id (long) and key (long): an item's buckets. ``checker``
+    gets the ids (column id) of all items that share a bucket, and returns a
+    function from distinct pairs (a, b) to those that are similar. In a small
     bucket all pairs are checked. In a large one every item is checked against
     the bucket's lead (its smallest or largest id, by turns, so that two leads
     serve a group that shares many buckets); then items that are still in
@@ -33,6 +35,7 @@ def links_in_buckets(buckets: DataFrame, check: Callable[[DataFrame], DataFrame]
     sizes = (buckets.groupBy("key").agg(F.count("*").alias("size"), lead.alias("lead")).where("size > 1")
              .withColumn("lead", F.when(even, F.col("lead")).otherwise(F.bitwise_not("lead"))))
     members = kept(buckets.join(sizes, "key"))
+    check = checker(members.select("id").distinct())
     is_small = F.col("size") <= SMALL_BUCKET
     small = members.where(is_small).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     each = small.select(F.explode(F.transform("ids", lambda x, i: F.struct(

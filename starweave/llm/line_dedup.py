@@ -1,7 +1,8 @@
 """Fuzzy duplicate lines by MinHash over character shingles, with built-in functions only.
 
-Every line is cut into shingles, and one aggregation keeps the smallest value
-of each hash function. Lines that agree in a band of values are candidates,
+A line's shingles are the twelve characters from the start of each word on, so
+they follow an edit as words do but tell apart what letters they hold. One
+aggregation keeps the smallest value of each hash function. Lines that agree in a band of values are candidates,
 verified on their whole shingle sets; union-find joins the verified links, and
 of each component the first line stays.
 """
@@ -9,6 +10,7 @@ of each component the first line stays.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,8 @@ from starweave.llm.tables import kept, table
 SHINGLE = 12                # characters
 THRESHOLD = 0.8
 BANDS, BAND_VALUES = 10, 3  # misses one pair in 1,200 at 0.8, one in 450,000 at 0.9
-PIECE = 64                  # shingles cut from a line at a time
 _random = random.Random(5)
-MASKS = [_random.getrandbits(63) for _ in range(BANDS * BAND_VALUES)]
+MASKS = [_random.getrandbits(31) for _ in range(BANDS * BAND_VALUES)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -33,46 +34,44 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where("line != ''").withColumn("line_id", F.xxhash64("line")))
 
 
+def _shingles(line: str) -> Column:
+    """Hashes of the ``SHINGLE`` characters from the start of each word on."""
+    from_words = F.regexp_extract_all(line, F.lit(f"(?=(\\S.{{0,{SHINGLE - 1}}}))\\S+"), F.lit(1))
+    return F.transform(from_words, lambda s: F.hash(s))
+
+
 def _buckets(lines: DataFrame) -> DataFrame:
     """The bands of each different line: id and key."""
-    def steps(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1))
-    # A position in a text is found from its start, so long lines are cut up first.
-    pieces = lines.select("line_id", "line", steps(F.ceil(
-        (F.length("line") - SHINGLE + 1) / PIECE).cast("int")).alias("piece"))
-    pieces = pieces.select("line_id", F.substring(
-        "line", F.col("piece") * PIECE + 1, F.lit(PIECE + SHINGLE - 1)).alias("piece"))
-    shingles = pieces.select("line_id", "piece", steps(F.length("piece") - SHINGLE + 1).alias("at")).select(
-        "line_id", F.xxhash64(F.substring("piece", F.col("at") + 1, F.lit(SHINGLE))).alias("hash"))
+    hashes = lines.select("line_id", F.explode(_shingles("line")).alias("hash"))
     # Each mask orders the hashes anew.
-    least = shingles.groupBy("line_id").agg(
+    least = hashes.groupBy("line_id").agg(
         *[F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"v{i}") for i, mask in enumerate(MASKS)])
     keys = [F.xxhash64(F.lit(b), *[f"v{b * BAND_VALUES + i}" for i in range(BAND_VALUES)]) for b in range(BANDS)]
     return least.select(F.col("line_id").alias("id"), F.explode(F.array(*keys)).alias("key"))
 
 
-def _shingle_set(line: str) -> Column:
-    every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(
-        F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(every), lambda s: F.xxhash64(s)))
-
+def _checker(lines: DataFrame, threshold: float) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
+    def of(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        sets = kept(lines.select("line_id", "line").join(ids.toDF("line_id"), "line_id", "left_semi")
+                    .groupBy("line_id").agg(F.first("line").alias("line"))
+                    .select("line_id", F.array_distinct(_shingles("line")).alias("shingles")))
 
-def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    sets = kept(lines.select("line_id", "line").join(ids, "line_id", "left_semi").groupBy("line_id")
-                .agg(F.first("line").alias("line")).select("line_id", _shingle_set("line").alias("shingles")))
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("line_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    sizes, both = F.size("a_set") + F.size("b_set"), F.size(F.array_intersect("a_set", "b_set"))
-    return kept(pairs.where(both * (1 + threshold) >= threshold * sizes - 1e-9).select("a", "b"))
+        def similar(pairs: DataFrame) -> DataFrame:
+            for side in ("a", "b"):
+                pairs = pairs.join(sets.select(F.col("line_id").alias(side),
+                                               F.col("shingles").alias(f"{side}_set")), side)
+            sizes = F.size("a_set") + F.size("b_set")
+            both = F.size(F.array_intersect("a_set", "b_set"))
+            return kept(pairs.where(both * (1 + threshold) >= threshold * sizes - 1e-9).select("a", "b"))
+        return similar
+    return of
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Which lines repeat an earlier one, in the same words or nearly.
 
-    Lines are alike if the Jaccard similarity of their sets of twelve-character
-    shingles reaches ``threshold``, or if chains of such lines connect them. A
-    shorter line is alike only to itself. Returns one row per line that is not
+    Lines are alike if the Jaccard similarity of their shingle sets reaches
+    ``threshold``, or if chains of such lines connect them. Returns one row per line that is not
     blank: doc_id, line_no (from 1), keep_doc_id and keep_line_no (the first of
     all lines alike, by document and number) and kept. Null and empty texts
     have no lines; rows that repeat a doc_id repeat its lines, all with the
@@ -80,7 +79,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     lines = _lines(docs)
     places = kept(lines.select("doc_id", "line_no", "line_id"))
-    links = links_in_buckets(_buckets(lines), lambda pairs: _verified(pairs, lines, threshold))
+    links = links_in_buckets(_buckets(lines), _checker(lines, threshold))
     firsts = places.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     roots = components(links).withColumnRenamed("id", "line_id")
     alike = roots.join(firsts, "line_id")
