@@ -24,7 +24,8 @@ from starweave.plans.lake import build_log_lake, build_song_lake
 from starweave.plans.warehouse import STEPS, backfill_by_month, run_music_warehouse
 from starweave.schemas import ARRIVALS
 from starweave.session import RECOMMENDED_CONF
-from starweave.sources.tables import read_log_json, read_sas, read_song_json, read_table
+from starweave.sources.code_lists import read_label_lines
+from starweave.sources.tables import read_csv, read_log_json, read_sas, read_song_json, read_table
 
 
 def _session() -> SparkSession:
@@ -49,7 +50,7 @@ def _log(spark: SparkSession, args) -> DataFrame:
 def _needs_tables(args) -> bool:
     """Whether some input of the command must come from the table folder."""
     if args.command == "immigration-star":
-        return True
+        return not (args.arrivals_sas and args.port_list and args.temps_csv)
     if args.command == "song-lake":
         return not args.song_json
     return not (args.song_json and args.log_json)
@@ -92,6 +93,8 @@ def parser() -> argparse.ArgumentParser:
     c = sub.add_parser("immigration-star", help="land, clean, link, write and check")
     inputs(c, music=False)
     c.add_argument("--arrivals-sas", nargs="*", help="SAS export files of arrival records")
+    c.add_argument("--port-list", help="text file of port codes (instead of the label_lines table)")
+    c.add_argument("--temps-csv", help="CSV of city temperatures (instead of the city_temps table)")
     c.add_argument("--target", required=True)
     return p
 
@@ -115,8 +118,11 @@ def main(argv: list[str] | None = None) -> int:
     else:
         arrivals = (read_sas(spark, args.arrivals_sas, ARRIVALS) if args.arrivals_sas
                     else read_table(spark, args.tables, "arrivals"))
-        result = build_immigration_star(spark, arrivals, read_table(spark, args.tables, "city_temps"),
-                                        read_table(spark, args.tables, "label_lines"), args.target)
+        readings = (read_csv(spark, args.temps_csv) if args.temps_csv
+                    else read_table(spark, args.tables, "city_temps"))
+        lines = (read_label_lines(spark, args.port_list, "port_list") if args.port_list
+                 else read_table(spark, args.tables, "label_lines"))
+        result = build_immigration_star(spark, arrivals, readings, lines, args.target)
     if result is not None:
         result.show(200, truncate=False)
     return 0

@@ -4,52 +4,32 @@
   sketch per group, merged after a partial aggregation, so the shuffle carries
   sketches instead of values.
 * Quantiles use Spark's mergeable quantile summaries (``percentile_approx``).
-* Where small counts must be exact, the sketch result is replaced by an exact
-  distinct count only for the groups the sketch says are small; that second
-  pass touches only those groups' rows.
+* Where small counts must be exact, a theta sketch counts them: it is exact
+  until it is full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.session import shared_dir
-
-
-
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], value: Column, name: str,
                        rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct non-NULL ``value`` per group."""
     return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(name))
 
 
-def distinct_exact_when_small(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                              exact_up_to: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Distinct counts per group: a sketch estimate, exact where the count is small.
-
-    Groups whose estimate is at most twice ``exact_up_to`` are recounted exactly
-    (the margin is far beyond the sketch's error), so every group whose true
-    count is at most ``exact_up_to`` gets its exact count, and large groups keep
-    the estimate. Group keys are non-NULL here.
+def distinct_by_theta(df: DataFrame, keys: Sequence[str], value: str, name: str,
+                      log_size: int = 16) -> DataFrame:
+    """Distinct non-NULL ``value`` per group from one theta sketch each.
 
-    The estimates (one row per group) are checkpointed to the shared
-    checkpoint folder, so the input is sketched once even though the estimates
-    feed both the recount and the result; when no group is small the recount
-    reads nothing.
+    A sketch keeps up to 2^``log_size`` hashes: below that the count is exact,
+    above it the error is about one in the root of that number.
     """
-    shared_dir(df.sparkSession)
-    estimates = approx_distinct_by(df, keys, F.col(value), "_estimate", rsd).checkpoint(eager=True)
-    small = estimates.where(F.col("_estimate") <= 2 * exact_up_to).select(*keys)
-    # The adaptive planner measures the small-group list at runtime and
-    # broadcasts it only if it is under its size threshold.
-    small_rows = df.join(small, list(keys), "left_semi")
-    exact = (small_rows.where(F.col(value).isNotNull()).select(*keys, value).distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    out = estimates.join(exact, list(keys), "left")
-    return out.select(*keys, F.coalesce("_exact", "_estimate").alias(name))
+    sketch = F.theta_sketch_agg(value, log_size)
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).alias(name))
 
 
 def quantiles_by(df: DataFrame, key: str, value: str, probs: Sequence[float],
@@ -68,11 +48,9 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
 
     Counts per key are exact: they come from one partially aggregated group-by
     whose shuffle carries one row per key and partition. The total (NULL keys
-    included) is summed over those per-key counts, so the input is scanned
-    once; that last sum sees one row per distinct key (a port-code space of at
-    most a few thousand values), never the input rows.
+    included) is a count of its own, which reads no column.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy())
+    total = df.agg(F.count(F.lit(1))).scalar()
     out = counts.withColumn("share", F.col("est_rows") / total).where(F.col(key).isNotNull())
     return out.where(F.col("share") >= F.lit(min_share))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starweave.functions.columns import epoch_ms_to_timestamp
 from starweave.operators.sketches import (
     approx_distinct_by,
-    distinct_exact_when_small,
+    distinct_by_theta,
     heavy_hitters,
     quantiles_by,
 )
@@ -18,10 +18,10 @@ from starweave.sources.tables import read_table
 
 
 def daily_listeners(log: DataFrame) -> DataFrame:
-    """Estimated distinct listeners (non-blank userId) per day; exact up to 1,000."""
+    """Estimated distinct listeners (non-blank userId) per day; exact up to 65,536."""
     plays = play_events(log).where(~F.regexp_like("userId", F.lit(r"^\s*$")))\
         .select(F.to_date(epoch_ms_to_timestamp("ts")).alias("day"), "userId")
-    return distinct_exact_when_small(plays, ["day"], "userId", "listeners", exact_up_to=1000)
+    return distinct_by_theta(plays, ["day"], "userId", "listeners")
 
 
 def distinct_songs_monthly(log: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from starweave.operators.quality import (
 from starweave.plans import immigration as imm
 from starweave.plans import music
 from starweave.schemas import IMMIGRATION_STAR, SONGPLAYS, SONGS, TIME, USERS, ARTISTS
-from starweave.sources.tables import read_table
+from starweave.sources.tables import read_as_found, read_table
 
 RAW_INPUTS = ("listen_log", "song_files", "arrivals", "city_temps", "label_lines")
 
@@ -55,9 +55,11 @@ def forbidden_ports_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def immigration_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The three immigration star tables, built from the raw tables."""
-    clean = imm._clean_arrivals(spark, root)
-    weather = imm._weather(spark, root)
+    """The three immigration star tables, built from the raw tables with the
+    types that their files have."""
+    ports = imm._ports(spark, root)
+    clean = imm.clean_arrivals(read_as_found(spark, root, "arrivals"), ports)
+    weather = imm.weather_dim(imm.clean_weather(read_as_found(spark, root, "city_temps")), ports)
     return {
         "fact": imm.arrival_weather_fact(clean, weather),
         "immigration": imm.immigration_dim(clean),

@@ -16,7 +16,7 @@ fact's join key side is de-duplicated, so no task receives that port's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import code_text, is_missing, sas_days_to_date
@@ -100,7 +100,7 @@ def arrival_weather_fact(clean: DataFrame, weather: DataFrame) -> DataFrame:
     fact = arrivals.join(temps, "i94port")
     fact = add_row_id(fact, "Id")
     return fact.withColumn(
-        "Arrival_Date_dt", F.date_format(sas_days_to_date("Arrival_Date"), "yyyy-MM-dd"))
+        "Arrival_Date_dt", sas_days_to_date("Arrival_Date").cast("string"))
 
 
 def decode_arrivals(arrivals: DataFrame, codes: DataFrame) -> DataFrame:
@@ -288,11 +288,12 @@ def arrival_temperature_correlation(clean: DataFrame, weather: DataFrame) -> Dat
     """Pearson correlation, across ports, of arrivals and mean linked temperature.
 
     Only ports present in both tables count. r is NULL with fewer than two
-    ports or a constant series, never an error.
+    ports or a constant series, never an error. Temperatures are averaged as
+    decimals, so equal means are equal.
     """
     counts = clean.groupBy("i94port").agg(F.count(F.lit(1)).cast("double").alias("arrivals"))
     temps = weather.groupBy("i94port").agg(
-        F.avg(F.col("AverageTemperature").try_cast("double")).alias("temperature"))
+        F.avg(F.col("AverageTemperature").try_cast("decimal(20,10)")).cast("double").alias("temperature"))
     ports = counts.join(temps, "i94port")
     spread = F.stddev_samp("arrivals") * F.stddev_samp("temperature")
     return ports.agg(F.count(F.lit(1)).alias("ports"),
@@ -300,6 +301,43 @@ def arrival_temperature_correlation(clean: DataFrame, weather: DataFrame) -> Dat
         .select("ports", F.when(F.col("ports") >= 2, F.col("r")).alias("r"))
 
 
+def arrivals_by_airline_month(clean: DataFrame) -> DataFrame:
+    """Arrivals per airline and arrival month, and the share that came through
+    the airline's busiest port of that month (ties to the first port code)."""
+    by_port = clean.groupBy("airline", "i94yr", "i94mon", "i94port").agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.min(F.struct((-F.col("n")).alias("less"), "i94port"))
+    return (by_port.groupBy("airline", "i94yr", "i94mon").agg(F.sum("n").alias("arrivals"), busiest.alias("b"))
+            .select("airline", "i94yr", "i94mon", "arrivals", F.col("b.i94port").alias("busiest_port"),
+                    (-F.col("b.less") / F.col("arrivals")).alias("share")))
+
+
+def visitors_present_daily(clean: DataFrame, codes: DataFrame) -> DataFrame:
+    """Arrivals, departures and visitors present per destination state, on each
+    day on which someone bound for the state arrived or left.
+
+    A visitor without a known departure stays. Records that leave before they
+    arrive, or whose arrival day is unknown, are left out. States not in the
+    code list count as '99'. Records first shrink to one row per state and day,
+    so the running total is over days, not over visitors.
+    """
+    def day(column: str) -> Column:
+        return F.when(~F.isnan(column) & (F.col(column) != 0), F.floor(column).cast("int"))
+    states = (codes.where(F.col("format") == "i94addrl").select(F.col("code").alias("i94addr")).distinct()
+              .withColumn("state", F.col("i94addr")))
+    stays = (clean.select("i94addr", day("arrdate").alias("came"), day("depdate").alias("left"))
+             .where(F.col("came").isNotNull() & (F.col("left").isNull() | (F.col("left") >= F.col("came"))))
+             .join(states, "i94addr", "left").withColumn("state", F.coalesce("state", F.lit("99"))))
+    moves = stays.select("state", F.explode(F.array(
+        F.struct(F.col("came").alias("day"), F.lit(1).alias("came")),
+        F.struct(F.col("left").alias("day"), F.lit(0).alias("came")))).alias("m")).where("m.day IS NOT NULL")
+    days = moves.groupBy("state", "m.day").agg(
+        F.sum("m.came").alias("arrived"), F.sum(1 - F.col("m.came")).alias("departed"))
+    so_far = Window.partitionBy("state").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("state", F.date_add(F.lit("1960-01-01").cast("date"), F.col("day")).alias("day"),
+                       "arrived", "departed",
+                       F.sum(F.col("arrived") - F.col("departed")).over(so_far).alias("present"))
+
+
 # Jobs over the raw tables ---------------------------------------------------------
 
 def _ports(spark: SparkSession, root: str) -> DataFrame:
@@ -374,6 +412,14 @@ def stay_length_by_visa_job(spark: SparkSession, root: str) -> DataFrame:
     return stay_length_by_visa(_clean_arrivals(spark, root))
 
 
+def arrivals_by_airline_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals_by_airline_month(_clean_arrivals(spark, root))
+
+
+def visitors_present_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return visitors_present_daily(_clean_arrivals(spark, root), _codes(spark, root))
+
+
 def stay_length_by_port_job(spark: SparkSession, root: str) -> DataFrame:
     return stay_length_by_port(_clean_arrivals(spark, root))
 

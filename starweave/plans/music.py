@@ -56,8 +56,7 @@ def _plays(log: DataFrame) -> DataFrame:
     )
 
 
-def match_catalogue(plays: DataFrame, catalogue: DataFrame,
-                    salt_buckets: int | None = None) -> DataFrame:
+def match_catalogue(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Left-join plays to catalogue rows with equal title, artist name and
     duration, and shape the fact's columns.
 
@@ -65,30 +64,16 @@ def match_catalogue(plays: DataFrame, catalogue: DataFrame,
     columns; ``catalogue`` carries ``_title``, ``_name``, ``_duration``,
     ``songid`` and ``artistid``. Unmatched plays keep NULL ids; a play matching
     several catalogue rows appears once per match.
-
-    ``salt_buckets`` spreads each song's plays over that many join tasks: every
-    play gets a salt from a hash of its own columns (stable across task
-    retries) and every catalogue row is repeated once per salt. Batch jobs
-    leave it unset, since adaptive execution already splits skewed join
-    partitions; streaming micro-batches run without adaptive execution and use
-    it so that a hit song cannot pile into one task.
     """
     cond = ((F.col("_song") == F.col("_title")) & (F.col("_artist") == F.col("_name"))
             & (F.col("_length") == F.col("_duration")))
-    if salt_buckets and salt_buckets > 1:
-        plays = plays.withColumn("_salt", F.pmod(
-            F.xxhash64("sessionid", "start_time", "userid", "_song"), F.lit(salt_buckets)))
-        catalogue = catalogue.withColumn(
-            "_salt_c", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
-        cond = cond & (F.col("_salt") == F.col("_salt_c"))
     joined = plays.join(catalogue, cond, "left")
     return joined.select(
         play_id("sessionid", "start_time").alias("playid"), "start_time", "userid", "level",
         "songid", "artistid", "sessionid", "location", "user_agent")
 
 
-def songplays(log: DataFrame, songs: DataFrame, whole_seconds: bool = False,
-              salt_buckets: int | None = None) -> DataFrame:
+def songplays(log: DataFrame, songs: DataFrame, whole_seconds: bool = False) -> DataFrame:
     """The songplays fact: every play with its start time, play id and any
     matching catalogue song and artist.
 
@@ -106,13 +91,12 @@ def songplays(log: DataFrame, songs: DataFrame, whole_seconds: bool = False,
     if whole_seconds:
         plays = plays.withColumn("_length", whole_units("_length"))
         catalogue = catalogue.withColumn("_duration", whole_units("_duration"))
-    return match_catalogue(plays, catalogue, salt_buckets)
+    return match_catalogue(plays, catalogue)
 
 
-def songplays_lake(log: DataFrame, songs: DataFrame,
-                   salt_buckets: int | None = None) -> DataFrame:
+def songplays_lake(log: DataFrame, songs: DataFrame) -> DataFrame:
     """The lake fact: exact matching, plus year and month for partitioning."""
-    fact = songplays(log, songs, salt_buckets=salt_buckets)
+    fact = songplays(log, songs)
     return fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
 
 
@@ -207,10 +191,11 @@ def user_level_changes(log: DataFrame) -> DataFrame:
 def daily_active_users(log: DataFrame) -> DataFrame:
     """Plays, distinct listeners and distinct paying listeners per day."""
     plays = _plays(log).withColumn("day", F.to_date("start_time"))
-    return plays.groupBy("day").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count_distinct("userid").alias("users"),
-        F.count_distinct(F.when(F.col("level") == "paid", F.col("userid"))).alias("paid_users"))
+    paid = F.count_if(F.col("level") == "paid") > 0
+    listeners = plays.groupBy("day", "userid").agg(F.count(F.lit(1)).alias("plays"), paid.alias("paid"))
+    return listeners.groupBy("day").agg(
+        F.sum("plays").alias("plays"), F.count("userid").alias("users"),
+        F.count_if(F.col("paid") & F.col("userid").isNotNull()).alias("paid_users"))
 
 
 def session_summary(log: DataFrame) -> DataFrame:
@@ -285,8 +270,8 @@ def listener_retention_weekly(log: DataFrame) -> DataFrame:
     plays = _plays(log).where(F.col("userid").isNotNull())
     weeks = plays.select("userid", F.to_date(F.date_trunc("week", "start_time")).alias("week"))\
         .distinct()
-    first = weeks.groupBy("userid").agg(F.min("week").alias("cohort_week"))
-    active = (weeks.join(first, "userid")
+    first = F.min("week").over(Window.partitionBy("userid"))
+    active = (weeks.withColumn("cohort_week", first)
               .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int")
                        .alias("weeks_since"))
               .agg(F.count(F.lit(1)).alias("active_users")))

@@ -140,7 +140,7 @@ SONGS = TableSpec(
 
 ARTISTS = TableSpec(
     "artists",
-    struct(("artistid", S), ("name", S), ("location", S), ("lattitude", DEC), ("longitude", DEC)),
+    struct(("artistid", S), ("name", S), ("location", S), ("latitude", DEC), ("longitude", DEC)),
     not_null=("artistid",),
 )
 

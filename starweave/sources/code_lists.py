@@ -14,7 +14,7 @@ numbers, so the text never leaves Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A port-list line: quote, code, quote, optional tabs or spaces, '=', optional
@@ -33,6 +33,13 @@ INVALID_LABEL_PREFIXES = ("INVALID", "Collapsed", "No PORT", "No Country")
 INVALID_CODES = ("XXX", "888", "UNK")
 
 
+def read_label_lines(spark: SparkSession, path: str, file: str) -> DataFrame:
+    """The lines of one code-list text file as ``(file, line_no, line)``."""
+    text = spark.read.text(path, wholetext=True)
+    return (text.select(F.posexplode(F.split("value", "\n")).alias("place", "line"))
+            .select(F.lit(file).alias("file"), (F.col("place") + 1).alias("line_no"), "line"))
+
+
 def clean_label(raw: Column) -> Column:
     """Unescape doubled quotes and strip leading and trailing white space."""
     return F.regexp_replace(F.regexp_replace(raw, "''", "'"), r"^\s+|\s+$", "")
@@ -51,8 +58,9 @@ def port_code_list(label_lines: DataFrame, file: str = "port_list") -> DataFrame
                     clean_label(F.regexp_extract("line", PORT_LINE, 2)).alias("label")))
 
 
-def _count(text: Column, token: str) -> Column:
-    return F.size(F.split(text, token)) - 1
+def _opens(text: Column) -> Column:
+    """Whether text outside a comment leaves one open."""
+    return F.regexp_replace(text, r"/\*.*?\*/", "").contains("/*")
 
 
 def label_code_lists(label_lines: DataFrame, file: str = "sas_labels") -> DataFrame:
@@ -62,21 +70,25 @@ def label_code_lists(label_lines: DataFrame, file: str = "sas_labels") -> DataFr
     outside comments; ``format`` is the list opened by the closest ``value``
     header above the line and ``ordinal`` its line number.
 
-    Comment state is carried across lines by a running count of ``/*`` minus
-    ``*/`` over the file's lines, and the list name by the last header seen; both
+    Whether a comment is open is carried across lines by the last line that
+    settled it, and the list name by the last header seen; both
     are windows over one file, whose size is that of a format file, not of data.
     """
     by_file = Window.partitionBy("file").orderBy("line_no")
     text = F.regexp_replace("line", r"\r+$", "")
     lines = (label_lines.where(F.col("file") == F.lit(file))
              .select("file", "line_no", text.alias("text")))
-    depth = F.coalesce(
-        F.sum(_count(F.col("text"), r"/\*") - _count(F.col("text"), r"\*/"))
-        .over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    lines = lines.withColumn("_open_before", depth > 0)
+    # Whether a comment is open after a line, if none or one was open before it.
+    # Comments do not nest: inside one only its end counts, outside only a start.
+    t = F.col("text")
+    from_closed = _opens(t)
+    from_open = F.when(t.contains("*/"), _opens(F.regexp_replace(t, r"^.*?\*/", ""))).otherwise(True)
+    settled = F.when(from_closed | ~from_open, from_closed)  # else the state stays as it was
+    lines = lines.withColumn("_open_before", F.coalesce(
+        F.last(settled, ignorenulls=True).over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(False)))
     # Drop the tail of a comment carried in from earlier lines, then whole
     # comments within the line, then a comment left open at the line end.
-    t = F.col("text")
     t = F.when(F.col("_open_before"),
                F.when(t.contains("*/"), F.regexp_replace(t, r"^.*?\*/", "")).otherwise(F.lit("")))\
         .otherwise(t)

@@ -11,7 +11,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +24,23 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``root`` with its declared schema."""
+    """Read raw table ``name`` from ``root`` with its declared schema; raises if
+    its files lack a declared column."""
+    rows = spark.read.parquet(table_path(root, name))
+    missing = set(RAW_TABLES[name].fieldNames()) - set(rows.columns)
+    if missing:
+        raise ValueError(f"{name} has no columns {sorted(missing)}")
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
 
 
+def read_as_found(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Raw table ``name`` with the types of its files; declared columns that the
+    files lack are untyped NULLs."""
+    rows = spark.read.parquet(table_path(root, name))
+    missing = [c for c in RAW_TABLES[name].fieldNames() if c not in rows.columns]
+    return rows.withColumns({c: F.lit(None) for c in missing})
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read landed Parquet, optionally pinning the schema (partition columns included)."""
     reader = spark.read
@@ -49,6 +62,25 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """``text`` as ``kind``: blank is NULL unless text is asked for, anything
+    else that does not fit raises."""
+    if isinstance(kind, T.StringType):
+        return text
+    value = text.try_cast(kind)
+    wrong = F.raise_error(F.concat(F.lit(f"not a {kind.simpleString()}: "), text)).cast(kind)
+    return F.when(value.isNull() & (F.trim(text) != ""), wrong).otherwise(value)
+
+
+def _read_json_fields(spark: SparkSession, path: str, fields: list[T.StructField]) -> DataFrame:
+    """JSON lines whose values are read as text first, so that quoted numbers
+    keep their value; a line that is no JSON object raises."""
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
+    rows = (spark.read.option("recursiveFileLookup", "true").option("mode", "FAILFAST")
+            .schema(text).json(path))
+    return rows.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in fields], "_metadata")
+
+
 def _with_file_name(df: DataFrame, anchor: str) -> DataFrame:
     """Add ``file_name``: the file's path from the ``anchor`` folder name on."""
     path = F.col("_metadata.file_path")
@@ -60,7 +92,7 @@ def read_song_json(spark: SparkSession, path: str) -> DataFrame:
     ``song_data``) as the ``song_files`` table, with each row's file path
     from ``song_data/`` on as ``file_name``."""
     fields = [f for f in RAW_TABLES["song_files"].fields if f.name != "file_name"]
-    df = read_json(spark, path, T.StructType(fields))
+    df = _read_json_fields(spark, path, fields)
     return _with_file_name(df, "song_data").select(*RAW_TABLES["song_files"].fieldNames())
 
 
@@ -69,7 +101,7 @@ def read_log_json(spark: SparkSession, path: str) -> DataFrame:
     the ``listen_log`` table, with each row's file path from ``log_data/`` on as
     ``file_name``. Keys keep the log's camelCase names."""
     fields = [f for f in RAW_TABLES["listen_log"].fields if f.name != "file_name"]
-    df = read_json(spark, path, T.StructType(fields))
+    df = _read_json_fields(spark, path, fields)
     return _with_file_name(df, "log_data").select(*RAW_TABLES["listen_log"].fieldNames())
 
 
@@ -91,12 +123,13 @@ def read_json_paths(spark: SparkSession, path: str, json_paths: list[str],
 
     Keys are matched exactly as written in the paths (so a camelCase key can
     fill a lower-case column); a path absent from a record gives NULL. Values
-    arrive as text and are cast to the schema's types.
+    arrive as text: blank ones are NULL in columns of other types, and values
+    that do not fit their column raise.
     """
     if len(json_paths) != len(schema.fields):
         raise ValueError(f"{len(json_paths)} paths for {len(schema.fields)} columns")
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    cols = [F.get_json_object("value", p).cast(f.dataType).alias(f.name)
+    cols = [_typed(F.get_json_object("value", p), f.dataType).alias(f.name)
             for p, f in zip(json_paths, schema.fields)]
     return lines.where(F.length(F.trim("value")) > 0).select(*cols)
 

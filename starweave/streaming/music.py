@@ -7,9 +7,9 @@
 * ``dedup_stream``: each distinct log row exactly once, whatever the order in
   which copies arrive. The written output is the de-duplication state: every
   micro-batch is de-duplicated, then anti-joined (NULL-safe, all columns)
-  against the written rows of the same event days, and only new rows are
-  appended. Copies share their timestamp, so only those days' partitions are
-  read. Replaying a batch after a failure appends nothing twice.
+  against the written rows of files of the same dates, and only new rows are
+  appended. Copies name the same log file, so a new daily file has nothing to
+  be compared with. Replaying a batch after a failure appends nothing twice.
 * ``active_users_stream``: distinct listeners and plays per hour. Distinct
   (hour, user) pairs are kept the same way as the de-duplicated rows; play
   counts are written per micro-batch into a partition a replay overwrites.
@@ -33,15 +33,10 @@ FACT_WITH_PARTS = ["playid", "start_time", "userid", "level", "songid", "artisti
                    "location", "user_agent", "year", "month"]
 
 
-# Join tasks each song's plays are spread over in a micro-batch (micro-batches
-# run without adaptive execution, so skewed join partitions are not split).
-STREAM_SALT_BUCKETS = 8
-
-
 def songplays_stream(log_stream: DataFrame, songs: DataFrame, target: str, checkpoint: str,
-                     available_now: bool = True, salt_buckets: int = STREAM_SALT_BUCKETS):
+                     available_now: bool = True):
     """Start the streaming songplays fact; returns the running query."""
-    fact = songplays_lake(log_stream, songs, salt_buckets=salt_buckets)
+    fact = songplays_lake(log_stream, songs)
     writer = (fact.writeStream.format("parquet").outputMode("append")
               .partitionBy("year", "month").option("checkpointLocation", checkpoint))
     if available_now:
@@ -54,8 +49,10 @@ def read_songplays_sink(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*FACT_WITH_PARTS)
 
 
-def _event_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("_day", F.to_date(epoch_ms_to_timestamp("ts")))
+def _file_day(df: DataFrame) -> DataFrame:
+    """Adds the date in the name of each row's log file."""
+    date = F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1)
+    return df.withColumn("_day", date.try_cast("date"))
 
 
 def _day_folders(spark: SparkSession, target: str, days: list) -> list[str]:
@@ -97,7 +94,7 @@ def write_dedup_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     """Add a micro-batch's log rows not yet in ``target``; replaying a batch
     (after a failure between writing and committing) adds nothing."""
     columns = [f.name for f in LISTEN_LOG.fields] + ["_day"]
-    _append_new_rows(batch.sparkSession, _event_day(batch), target, columns)
+    _append_new_rows(batch.sparkSession, _file_day(batch), target, columns)
 
 
 def dedup_stream(log_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
@@ -119,7 +116,7 @@ def read_dedup_sink(spark: SparkSession, target: str) -> DataFrame:
 
 def _hourly_plays(batch: DataFrame) -> DataFrame:
     plays = play_events(batch).select(
-        F.date_trunc("hour", epoch_ms_to_timestamp("ts")).alias("hour_start"),
+        epoch_ms_to_timestamp(F.col("ts") - F.pmod("ts", F.lit(3_600_000))).alias("hour_start"),
         blank_to_null_int("userId").alias("userid"))
     return plays.where(F.col("userid").isNotNull())
 

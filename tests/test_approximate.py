@@ -7,7 +7,7 @@ import bisect
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import blank_to_null_int, epoch_ms_to_timestamp
-from starweave.operators.sketches import distinct_exact_when_small
+from starweave.operators.sketches import distinct_by_theta
 from starweave.plans import approximate
 from starweave.plans import immigration as imm
 from starweave.plans.music import play_events
@@ -24,16 +24,15 @@ def test_daily_listeners_exact_on_small_days(spark, sf_mid):
     assert got == exact
 
 
-def test_distinct_counts_exact_when_small_estimated_when_large(spark):
-    # Made-up listener ids: one day with 20,000 listeners, one with 700.
-    big = spark.range(0, 60_000).select(F.lit("big").alias("day"),
-                                        (F.col("id") % 20_000).cast("string").alias("user"))
-    small = spark.range(0, 2_100).select(F.lit("small").alias("day"),
-                                         (F.col("id") % 700).cast("string").alias("user"))
-    got = {r["day"]: r["n"] for r in distinct_exact_when_small(
-        big.unionByName(small), ["day"], "user", "n").collect()}
-    assert got["small"] == 700
-    assert abs(got["big"] - 20_000) <= 0.05 * 20_000
+def test_distinct_counts_exact_until_the_sketch_is_full(spark):
+    # Made-up listener ids: days of 1,000 and of 200,000 listeners.
+    rows = spark.range(0, 400_000).select(
+        F.when(F.col("id") < 3_000, "small").otherwise("big").alias("day"),
+        F.when(F.col("id") < 3_000, F.col("id") % 1_000).otherwise(F.col("id") % 200_000)
+        .cast("string").alias("user"))
+    got = {r["day"]: r["n"] for r in distinct_by_theta(rows, ["day"], "user", "n").collect()}
+    assert got["small"] == 1_000
+    assert abs(got["big"] - 200_000) <= 0.02 * 200_000
 
 
 def test_distinct_songs_within_five_percent(spark, sf_mid):

@@ -101,10 +101,10 @@ def test_first_per_key_ignores_order_and_partitioning(spark):
 
 def test_first_containing_label_in_list_order(spark):
     codes = spark.createDataFrame([(1, "NAL", "NEW ALTON, ZZ"), (2, "ALT", "ALTON, ZZ"),
-                                   (3, "ALC", "ALCAN, AK")], "ordinal int, code string, label string")
-    cities = spark.createDataFrame([("Alton",), ("Zed",), (None,), ("",), ("alcan",)], "City string")
+                                   (3, "OSK", "OSKVALE, QQ")], "ordinal int, code string, label string")
+    cities = spark.createDataFrame([("Alton",), ("Zed",), (None,), ("",), ("oskvale",)], "City string")
     got = {r["City"]: r["code"] for r in first_containing(cities, "City", codes).collect()}
-    assert got == {"Alton": "NAL", "Zed": None, "": None, "alcan": "ALC"}
+    assert got == {"Alton": "NAL", "Zed": None, "": None, "oskvale": "OSK"}
 
 
 def _lines(spark, file, lines):

@@ -57,10 +57,3 @@ def test_port_lines_round_trip(spark, entries):
     got = [tuple(r) for r in port_code_list(df).orderBy("ordinal").collect()]
     want = [(i + 1, code, label.strip()) for i, (code, label, _, _) in enumerate(entries)]
     assert got == want
-
-
-def test_salted_catalogue_join_gives_the_same_fact(spark, sf_small):
-    log, songs = read_table(spark, sf_small, "listen_log"), read_table(spark, sf_small, "song_files")
-    plain = normalise(music.songplays_lake(log, songs).collect())
-    salted = normalise(music.songplays_lake(log, songs, salt_buckets=5).collect())
-    assert salted == plain
