@@ -85,14 +85,12 @@ _END = "\u0001"
 
 
 def _sentences(text: Column) -> Column:
-    """Sentences of ``text``, normalised; ends are stops before white space, and line ends
-    that follow no comma or word of a running sentence."""
-    lower = F.lower(text)
-    # A notice may be wrapped over lines: a line end counts only after an empty
-    # line or before a new start, so both readings are tried by the caller.
-    marked = F.regexp_replace(lower, r"[.;:!?]+[\"')]*(?=\s|$)", _END)
-    plain = F.regexp_replace(marked, f"[^a-z0-9{_END}\n]+", " ")
-    return plain
+    """``text`` normalised, with a mark where a sentence ends at a stop before white space.
+
+    Line ends stay: whether they end sentences is for the caller to try.
+    """
+    marked = F.regexp_replace(F.lower(text), r"[.;:!?]+[\"')]*(?=\s|$)", _END)
+    return F.regexp_replace(marked, f"[^a-z0-9{_END}\n]+", " ")
 
 
 def _identifiers(text: Column) -> Column:
