@@ -18,7 +18,7 @@ def _pair(a: Column | str, b: Column | str) -> list[Column]:
 
 
 def links_in_buckets(buckets: DataFrame, checker: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
-                     ) -> DataFrame:
+                     link_apart: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Links that connect all similar items sharing a bucket.
 
     ``buckets`` has id (long) and key (long): an item's buckets. ``checker``
@@ -29,6 +29,11 @@ def links_in_buckets(buckets: DataFrame, checker: Callable[[DataFrame], Callable
     serve a group that shares many buckets); then items that are still in
     different components are checked one by one. So every two items of a
     bucket were either checked or are connected.
+
+    ``link_apart`` can take over that last step, for items whose pairs would be
+    too many rows. It gets the members of the large buckets that hold several
+    components: the columns of ``buckets``, root (an item's component) and main
+    (the component most members are in), and returns the links between components.
     """
     even = F.col("key") % 2 == 0
     lead = F.min(F.when(even, F.col("id")).otherwise(F.bitwise_not("id")))
@@ -46,11 +51,13 @@ def links_in_buckets(buckets: DataFrame, checker: Callable[[DataFrame], Callable
     links = check(pairs)
 
     roots = components(links)
-    placed = large.select("key", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    placed = large.select(*buckets.columns).join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     main = (placed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
             .agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("roots"))
             .where("roots > 1").select("key", F.col("m.root").alias("main")))
     mixed = kept(placed.join(main, "key"))
+    if link_apart:
+        return links.unionByName(link_apart(mixed))
     apart = mixed.where("root != main").select("key", F.col("id").alias("other"), F.col("root").alias("other_root"))
     more = (mixed.join(apart, "key").where("root != other_root").select(*_pair("id", "other")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))

@@ -8,7 +8,8 @@ verified on the whole shingle sets.
 
 Large groups are not compared pair by pair: texts of a large bucket meet a
 leading text first, and each other only if they then still lie in different
-classes.
+classes. Those comparisons run block against block inside a task, so that even
+a group with many texts just below the threshold never becomes a table of pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ BANDS, BAND_VALUES = 40, 6  # a pair at 0.8 is missed once in 200,000 times
 LOOK = 24                   # values compared at a time
 TOLERANCE = 1e-4            # drop a pair when it reaches the threshold less probably
 SALTS = 16
+BLOCK, LONG = 400, 2000     # texts in a block; a text counts once more for each so many shingles
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 32, BANDS * BAND_VALUES, dtype=np.uint32)[:, None] | np.uint32(1)
@@ -58,8 +60,9 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 bands = [hashlib.blake2b(b.tobytes(), digest_size=8).digest()
                          for b in values.reshape(BANDS, BAND_VALUES)]
                 rows.append((doc_id, hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
-                             np.frombuffer(b"".join(bands), np.int64), (values >> 24).astype(np.uint8).tobytes()))
-        yield pd.DataFrame(rows, columns=["doc_id", "shingle_set", "bands", "values"])
+                             np.frombuffer(b"".join(bands), np.int64), (values >> 24).astype(np.uint8).tobytes(),
+                             len(shingles)))
+        yield pd.DataFrame(rows, columns=["doc_id", "shingle_set", "bands", "values", "size"])
 
 
 @cache
@@ -80,6 +83,16 @@ def _least_matches(compared: int, threshold: float) -> int:
     return compared
 
 
+def _probable(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Rows in which the values of ``a`` and ``b`` leave the threshold probable."""
+    left, matches = np.arange(len(b)), np.zeros(len(b), np.int64)
+    for start in range(0, b.shape[1], LOOK):
+        part = slice(start, start + LOOK)
+        matches[left] += (a[left, part] == b[left, part]).sum(axis=1)
+        left = left[matches[left] >= _least_matches(start + LOOK, threshold)]
+    return left
+
+
 def _prune(threshold: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -87,12 +100,7 @@ def _prune(threshold: float):
                 continue
             a, b = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(len(batch), -1)
                     for c in ("a_values", "b_values"))
-            left, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-            for start in range(0, a.shape[1], LOOK):
-                part = slice(start, start + LOOK)
-                matches[left] += (a[left, part] == b[left, part]).sum(axis=1)
-                left = left[matches[left] >= _least_matches(start + LOOK, threshold)]
-            yield batch.iloc[left][["a", "b"]]
+            yield batch.iloc[_probable(a, b, threshold)][["a", "b"]]
     return run
 
 
@@ -130,6 +138,60 @@ def _links(pairs: DataFrame, texts: DataFrame, values: DataFrame, threshold: flo
     return kept(rows.select("a", "b", "text").mapInPandas(_verify(threshold), "a long, b long, similarity double"))
 
 
+def _similarities(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Jaccard similarity of a sorted set to each of ``others``; no set is empty."""
+    sizes = np.array([len(o) for o in others])
+    joined = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, joined), len(one) - 1)] == joined
+    both = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return both / (len(one) + sizes - both)
+
+
+def _compare(threshold: float):
+    """A block of texts outside their bucket's main class against a block of the bucket's texts."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = list(shingle_sets(rows["text"].tolist(), SHINGLE_WORDS))
+        full = np.array([len(s) > 0 for s in sets])
+        ids, roots, apart, seeks = (rows[c].to_numpy() for c in ("id", "root", "apart", "seeks"))
+        values = np.frombuffer(b"".join(rows["values"]), np.uint8).reshape(len(rows), -1)
+        earlier = np.array(rows["earlier"].tolist(), np.int64).reshape(len(rows), -1)
+        others = np.flatnonzero(~seeks & full)
+        links = []
+        for x in np.flatnonzero(seeks & full):
+            # Two texts outside the main class meet twice, and texts that share
+            # an earlier band meet in its bucket.
+            left = others[(roots[others] != roots[x]) & (~apart[others] | (ids[others] > ids[x]))]
+            left = left[~(earlier[left] == earlier[x]).any(axis=1)]
+            left = left[_probable(np.broadcast_to(values[x], (len(left), values.shape[1])), values[left], threshold)]
+            if len(left):
+                similarity = _similarities(sets[x], [sets[y] for y in left])
+                links += [(min(ids[x], ids[y]), max(ids[x], ids[y]), s)
+                          for y, s in zip(left, similarity) if s >= threshold]
+        return pd.DataFrame(links, columns=["a", "b", "similarity"]).astype(
+            {"a": "int64", "b": "int64", "similarity": "float64"})
+    return run
+
+
+def _links_apart(mixed: DataFrame, texts: DataFrame, leading: DataFrame, threshold: float) -> DataFrame:
+    """Links between the classes that share a large bucket (key, band, id, root, main)."""
+    apart = F.col("root") != F.col("main")
+    weight = 1 + F.col("size") / LONG
+    members = mixed.select("*", apart.alias("apart")).join(leading.withColumnRenamed("doc_id", "id"), "id")
+    blocks = members.groupBy("key").agg(
+        F.ceil(F.sum(weight) / BLOCK).alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("apart"), weight)) / BLOCK).alias("apart_blocks"))
+    place = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    cells = lambda count, seeks, i, j: F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), lambda n: F.struct(
+        (i if i is not None else n).alias("i"), (j if j is not None else n).alias("j"), F.lit(seeks).alias("seeks")))
+    meets = F.concat(cells("apart_blocks", False, None, place("blocks")),
+                     F.when(F.col("apart"), cells("blocks", True, place("apart_blocks"), None)).otherwise(F.array()))
+    dealt = (members.join(blocks, "key").join(texts.withColumnRenamed("doc_id", "id"), "id")
+             .select("key", "id", "root", "apart", "values", F.slice("bands", F.lit(1), F.col("band")).alias("earlier"),
+                     "text", F.explode(meets).alias("cell"))
+             .select("*", "cell.*").drop("cell"))
+    return kept(dealt.groupBy("key", "i", "j").applyInPandas(_compare(threshold), "a long, b long, similarity double"))
+
+
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of ``threshold``.
 
@@ -143,16 +205,18 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     empty table gives an empty result; other columns are not read.
     """
     texts = docs.select("doc_id", "text")
-    signed = kept(texts.mapInPandas(_sign, "doc_id long, shingle_set binary, bands array<long>, values binary"))
-    first = signed.groupBy("shingle_set").agg(F.min("doc_id").alias("first"))
+    signed = kept(texts.mapInPandas(_sign, "doc_id long, shingle_set binary, bands array<long>, values binary, size int"))
+    # Kept, so that the join below can split the rows of a set that many texts have.
+    first = kept(signed.groupBy("shingle_set").agg(F.min("doc_id").alias("first")))
     same = kept(signed.select("doc_id", "shingle_set").join(first, "shingle_set").select("doc_id", "first"))
     ones = same.where("doc_id = first").select("doc_id").distinct()
     leading = kept(signed.join(ones, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
     buckets = leading.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key")).select(
-        "id", F.xxhash64("band", "key").alias("key"))
+        "id", "band", F.xxhash64("band", "key").alias("key"))
     values = leading.select("doc_id", "values")
-    links = links_in_buckets(buckets, lambda ids: lambda pairs: _links(pairs, texts, values, threshold))
+    links = links_in_buckets(buckets, lambda ids: lambda pairs: _links(pairs, texts, values, threshold),
+                             lambda mixed: _links_apart(mixed, texts, leading.drop("shingle_set"), threshold))
     roots = components(links)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first")
                .agg(F.count("*").alias("links")))
