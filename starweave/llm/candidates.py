@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.components import components
-from starweave.llm.tables import kept
+from starweave.llm.tables import kept, written
 
 SMALL_BUCKET = 8  # up to here all pairs of a bucket are compared
 
@@ -35,19 +35,18 @@ def links_in_buckets(buckets: DataFrame, checker: Callable[[DataFrame], Callable
     components: the columns of ``buckets``, root (an item's component) and main
     (the component most members are in), and returns the links between components.
     """
-    even = F.col("key") % 2 == 0
-    lead = F.min(F.when(even, F.col("id")).otherwise(F.bitwise_not("id")))
-    sizes = (buckets.groupBy("key").agg(F.count("*").alias("size"), lead.alias("lead")).where("size > 1")
-             .withColumn("lead", F.when(even, F.col("lead")).otherwise(F.bitwise_not("lead"))))
-    members = kept(buckets.join(sizes, "key"))
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(buckets.join(sizes, "key"))
     check = checker(members.select("id").distinct())
     is_small = F.col("size") <= SMALL_BUCKET
     small = members.where(is_small).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     each = small.select(F.explode(F.transform("ids", lambda x, i: F.struct(
         x.alias("a"), F.slice("ids", i + 2, F.lit(SMALL_BUCKET)).alias("more")))).alias("p"))
     large = members.where(~is_small)
+    even = F.col("key") % 2 == 0
+    leads = large.groupBy("key").agg(F.when(even, F.min("id")).otherwise(F.max("id")).alias("lead"))
     pairs = kept(each.select("p.a", F.explode("p.more").alias("b"))
-                 .union(large.where("id != lead").select(*_pair("lead", "id"))).distinct())
+                 .union(large.join(leads, "key").where("id != lead").select(*_pair("lead", "id"))).distinct())
     links = check(pairs)
 
     roots = components(links)

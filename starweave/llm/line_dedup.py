@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starweave.llm.candidates import links_in_buckets
 from starweave.llm.components import components
-from starweave.llm.tables import kept, table
+from starweave.llm.tables import kept, table, written
 
 SHINGLE = 12                # characters
 THRESHOLD = 0.8
@@ -52,9 +52,9 @@ def _buckets(lines: DataFrame) -> DataFrame:
 
 def _checker(lines: DataFrame, threshold: float) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
     def of(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        sets = kept(lines.select("line_id", "line").join(ids.toDF("line_id"), "line_id", "left_semi")
-                    .groupBy("line_id").agg(F.first("line").alias("line"))
-                    .select("line_id", F.array_distinct(_shingles("line")).alias("shingles")))
+        sets = written(lines.groupBy("line_id").agg(F.first("line").alias("line"))
+                       .join(ids.toDF("line_id"), "line_id", "left_semi")
+                       .select("line_id", F.array_distinct(_shingles("line")).alias("shingles")))
 
         def similar(pairs: DataFrame) -> DataFrame:
             for side in ("a", "b"):
@@ -78,7 +78,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     same verdict. An empty table gives an empty result; other columns are not read.
     """
     lines = _lines(docs)
-    places = kept(lines.select("doc_id", "line_no", "line_id"))
+    places = written(lines.select("doc_id", "line_no", "line_id"))
     links = links_in_buckets(_buckets(lines), _checker(lines, threshold))
     firsts = places.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     roots = components(links).withColumnRenamed("id", "line_id")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.session import shared_dir
+from starweave.session import job_dir, shared_dir
 
 # What separates words everywhere in this package: space, tab, line feed,
 # vertical tab, form feed and carriage return.
@@ -27,6 +29,16 @@ def kept(rows: DataFrame) -> DataFrame:
     return rows.select(F.struct(*rows.columns).alias("row")).checkpoint().select("row.*")
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept as Parquet in the shared folder.
+
+    For large tables of numbers and text: it takes a fraction of a checkpoint's disk.
+    """
+    path = job_dir(rows.sparkSession, "rows", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for null."""
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), WORD, "w")
