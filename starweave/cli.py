@@ -25,7 +25,15 @@ from starweave.plans.warehouse import STEPS, backfill_by_month, run_music_wareho
 from starweave.schemas import ARRIVALS
 from starweave.session import RECOMMENDED_CONF
 from starweave.sources.code_lists import read_label_lines
-from starweave.sources.tables import read_csv, read_log_json, read_sas, read_song_json, read_table
+from starweave.sources.tables import (
+    read_csv,
+    read_log_json,
+    read_log_slice,
+    read_path_list,
+    read_sas,
+    read_song_json,
+    read_table,
+)
 
 
 def _session() -> SparkSession:
@@ -43,7 +51,10 @@ def _songs(spark: SparkSession, args) -> DataFrame:
 
 def _log(spark: SparkSession, args) -> DataFrame:
     if args.log_json:
-        return read_log_json(spark, args.log_json)
+        paths = read_path_list(spark, args.log_json_paths) if args.log_json_paths else None
+        if args.log_month:
+            return read_log_slice(spark, args.log_json, *_months(args.log_month)[0], paths)
+        return read_log_json(spark, args.log_json, paths)
     return read_table(spark, args.tables, "listen_log")
 
 
@@ -71,6 +82,8 @@ def parser() -> argparse.ArgumentParser:
         if music:
             cmd.add_argument("--song-json", help="song_data folder of song JSON files")
             cmd.add_argument("--log-json", help="log_data folder of daily log files")
+            cmd.add_argument("--log-month", help="with --log-json: read this month's folder only (YYYY-MM)")
+            cmd.add_argument("--log-json-paths", help="with --log-json: JSONPaths file, one path per log column")
 
     c = sub.add_parser("song-lake", help="songs (by year, artist) and artists as Parquet")
     inputs(c)
@@ -103,6 +116,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     if _needs_tables(args) and not args.tables:
         parser().error("--tables is required for inputs not given as files")
+    if getattr(args, "log_month", None) and not args.log_json:
+        parser().error("--log-month needs --log-json")
     spark = _session()
     if args.command == "song-lake":
         result = build_song_lake(spark, _songs(spark, args), args.target)

@@ -223,6 +223,9 @@ def port_airports(ports: DataFrame, airports: DataFrame) -> DataFrame:
     whose municipality equals the port label's city (the text before its first
     comma), ignoring case and surrounding spaces, with the airfield's
     coordinates as numbers (``coordinates`` holds "longitude, latitude").
+    Cities of the same name elsewhere match as well: port labels and airfields
+    write regions differently, so the airfield's country and region are
+    returned for the reader to choose by.
 
     An equi-join on the upper-cased city; the port list is a fixed file and is
     broadcast after its size check.
@@ -231,11 +234,12 @@ def port_airports(ports: DataFrame, airports: DataFrame) -> DataFrame:
     listed = bounded_broadcast(ports.select("code", city.alias("_city")))
     fields = airports.select(
         F.upper(F.trim("municipality")).alias("_place"), "ident", "name", "type", "iata_code",
+        "iso_country", "iso_region",
         F.trim(F.get(F.split("coordinates", ","), 0)).try_cast("double").alias("longitude"),
         F.trim(F.get(F.split("coordinates", ","), 1)).try_cast("double").alias("latitude"))
     return (listed.join(fields, F.col("_city") == F.col("_place"))
             .select(F.col("code").alias("i94port"), F.col("_city").alias("city"), "ident",
-                    "name", "type", "iata_code", "longitude", "latitude"))
+                    "name", "type", "iata_code", "iso_country", "iso_region", "longitude", "latitude"))
 
 
 def _both_days(df: DataFrame) -> DataFrame:

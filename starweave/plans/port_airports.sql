@@ -6,7 +6,7 @@ WITH ports AS (
     WHERE file = 'port_list' AND regexp_matches(line, '^''([^'']*)''[ \t]*=[ \t]*''((?:[^'']|'''')*)''$')
 )
 SELECT p.code AS i94port, upper(trim(regexp_extract(p.label, '^([^,]*)', 1))) AS city,
-       a.ident, a.name, a.type, a.iata_code,
+       a.ident, a.name, a.type, a.iata_code, a.iso_country, a.iso_region,
        TRY_CAST(trim(split_part(a.coordinates, ',', 1)) AS DOUBLE) AS longitude,
        TRY_CAST(trim(split_part(a.coordinates, ',', 2)) AS DOUBLE) AS latitude
 FROM ports p JOIN airport_codes a

@@ -9,6 +9,7 @@ folder, which is what tests and single-machine runs want.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -64,6 +65,11 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def input_tag(root: str) -> str:
+    """Short name of an input folder: jobs over different inputs keep their output apart by it."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder for one job's output under the shared folder."""
     return os.path.join(shared_dir(spark), "starweave", *parts)

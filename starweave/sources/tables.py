@@ -8,6 +8,8 @@ read first. Parquet scans keep Spark's column pruning and filter pushdown.
 from __future__ import annotations
 
 import io
+import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -96,16 +98,19 @@ def read_song_json(spark: SparkSession, path: str) -> DataFrame:
     return _with_file_name(df, "song_data").select(*RAW_TABLES["song_files"].fieldNames())
 
 
-def read_log_json(spark: SparkSession, path: str) -> DataFrame:
+def read_log_json(spark: SparkSession, path: str, json_paths: list[str] | None = None) -> DataFrame:
     """Daily event-log files (JSON lines under ``log_data/<year>/<month>/``) as
     the ``listen_log`` table, with each row's file path from ``log_data/`` on as
-    ``file_name``. Keys keep the log's camelCase names."""
+    ``file_name``. Keys keep the log's camelCase names; files with other keys
+    are read through ``json_paths``, one path per column in the table's order."""
     fields = [f for f in RAW_TABLES["listen_log"].fields if f.name != "file_name"]
-    df = _read_json_fields(spark, path, fields)
+    df = (_read_paths(spark, path, json_paths, fields) if json_paths
+          else _read_json_fields(spark, path, fields))
     return _with_file_name(df, "log_data").select(*RAW_TABLES["listen_log"].fieldNames())
 
 
-def read_log_slice(spark: SparkSession, log_root: str, year: int, month: int) -> DataFrame:
+def read_log_slice(spark: SparkSession, log_root: str, year: int, month: int,
+                   json_paths: list[str] | None = None) -> DataFrame:
     """The log files of one run month only: ``<log_root>/<year>/<month>/``.
 
     ``log_root`` is the ``log_data`` folder; other months' files are never
@@ -113,7 +118,33 @@ def read_log_slice(spark: SparkSession, log_root: str, year: int, month: int) ->
     """
     folder = render_slice("{root}/{year:04d}/{month:02d}/", root=log_root.rstrip("/"),
                           year=year, month=month)
-    return read_log_json(spark, folder)
+    return read_log_json(spark, folder, json_paths)
+
+
+def read_path_list(spark: SparkSession, path: str) -> list[str]:
+    """The paths in a JSONPaths file: ``{"jsonpaths": ["$.artist", "$['auth']", ...]}``."""
+    return json.loads(spark.read.text(path, wholetext=True).first()["value"])["jsonpaths"]
+
+
+def _read_paths(spark: SparkSession, path: str, json_paths: list[str],
+                fields: list[T.StructField]) -> DataFrame:
+    """One column per field and path, and the files' ``_metadata``. Each line is
+    parsed once into its top-level values; only deeper paths look into those."""
+    if len(json_paths) != len(fields):
+        raise ValueError(f"{len(json_paths)} paths for {len(fields)} columns")
+
+    def at(json_path: str) -> Column:
+        step = re.fullmatch(r"\$(?:\.([^.\[]+)|\['([^']+)'\])(.*)", json_path)
+        if not step:
+            raise ValueError(f"not a path to a key: {json_path}")
+        value = F.col("_record")[step[1] or step[2]]
+        return F.get_json_object(value, "$" + step[3]) if step[3] else value
+
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    records = lines.where(F.length(F.trim("value")) > 0).select(
+        F.from_json("value", "map<string,string>", {"mode": "FAILFAST"}).alias("_record"), "_metadata")
+    return records.select(*[_typed(at(p), f.dataType).alias(f.name)
+                            for p, f in zip(json_paths, fields)], "_metadata")
 
 
 def read_json_paths(spark: SparkSession, path: str, json_paths: list[str],
@@ -124,14 +155,9 @@ def read_json_paths(spark: SparkSession, path: str, json_paths: list[str],
     Keys are matched exactly as written in the paths (so a camelCase key can
     fill a lower-case column); a path absent from a record gives NULL. Values
     arrive as text: blank ones are NULL in columns of other types, and values
-    that do not fit their column raise.
+    that do not fit their column raise, as do lines that are no JSON object.
     """
-    if len(json_paths) != len(schema.fields):
-        raise ValueError(f"{len(json_paths)} paths for {len(schema.fields)} columns")
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    cols = [_typed(F.get_json_object("value", p), f.dataType).alias(f.name)
-            for p, f in zip(json_paths, schema.fields)]
-    return lines.where(F.length(F.trim("value")) > 0).select(*cols)
+    return _read_paths(spark, path, json_paths, schema.fields).select(*schema.fieldNames())
 
 
 def render_slice(template: str, **context: object) -> str:

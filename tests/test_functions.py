@@ -214,11 +214,11 @@ def test_port_airports_tolerates_odd_coordinates(spark):
     # A made-up port and airfields, one with coordinates lacking a comma.
     ports = spark.createDataFrame([(1, "AAA", "ZEDTOWN, QQ")], "ordinal int, code string, label string")
     airports = spark.createDataFrame(
-        [("X1", "small_airport", "One", "Zedtown ", None, "-1.5, 2.5"),
-         ("X2", "heliport", "Two", "zedtown", "ZZT", "garbled"),
-         ("X3", "closed", "Three", "Elsewhere", None, "0, 0")],
+        [("X1", "small_airport", "One", "Zedtown ", None, "QX", "QX-QQ", "-1.5, 2.5"),
+         ("X2", "heliport", "Two", "zedtown", "ZZT", "QY", None, "garbled"),
+         ("X3", "closed", "Three", "Elsewhere", None, "QX", "QX-QQ", "0, 0")],
         "ident string, type string, name string, municipality string, iata_code string, "
-        "coordinates string")
+        "iso_country string, iso_region string, coordinates string")
     got = sorted(tuple(r) for r in imm.port_airports(ports, airports).collect())
-    assert got == [("AAA", "ZEDTOWN", "X1", "One", "small_airport", None, -1.5, 2.5),
-                   ("AAA", "ZEDTOWN", "X2", "Two", "heliport", "ZZT", None, None)]
+    assert got == [("AAA", "ZEDTOWN", "X1", "One", "small_airport", None, "QX", "QX-QQ", -1.5, 2.5),
+                   ("AAA", "ZEDTOWN", "X2", "Two", "heliport", "ZZT", "QY", None, None, None)]

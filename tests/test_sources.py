@@ -17,6 +17,7 @@ from starweave.sources.tables import (
     read_log_json,
     read_log_slice,
     read_parquet,
+    read_path_list,
     read_song_json,
     read_table,
     render_slice,
@@ -56,6 +57,21 @@ def test_json_paths_fill_columns_by_position(spark, scratch):
     assert (rows[1]["userid"], int(rows[1]["length"]), rows[1]["firstname"]) == (39, 219, "Kai")
 
 
+def test_one_month_of_logs_through_a_path_list(spark, scratch):
+    # Invented records whose keys differ from the log's; one value lies deeper.
+    for month in ("10", "11"):
+        os.makedirs(f"{scratch}/log_data/2025/{month}")
+        with open(f"{scratch}/log_data/2025/{month}/2025-{month}-03-events.json", "w") as f:
+            f.write(json.dumps({"who": {"id": "7"}, "song title": f"S{month}", "ts": 5}) + "\n")
+    columns = LISTEN_LOG.fieldNames()[:-1]
+    known = {"userId": "$.who.id", "song": "$['song title']", "ts": "$.ts"}
+    with open(f"{scratch}/paths.json", "w") as f:
+        json.dump({"jsonpaths": [known.get(c, f"$.{c}") for c in columns]}, f)
+    rows = read_log_slice(spark, f"{scratch}/log_data", 2025, 11, read_path_list(spark, f"{scratch}/paths.json")).collect()
+    assert [(r["userId"], r["song"], r["ts"], r["artist"], r["file_name"]) for r in rows] == [
+        ("7", "S11", 5, None, "log_data/2025/11/2025-11-03-events.json")]
+
+
 def test_csv_reads_text_or_infers(spark, sf_small, scratch):
     temps = read_table(spark, sf_small, "city_temps")
     temps.write.option("header", "true").csv(f"{scratch}/temps")
