@@ -10,18 +10,19 @@ of each component the first line stays.
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.candidates import links_in_buckets
+from starweave.llm.candidates import Links, links_in_buckets, pair
 from starweave.llm.components import components
 from starweave.llm.tables import kept, table, written
 
 SHINGLE = 12                # characters
 THRESHOLD = 0.8
 BANDS, BAND_VALUES = 10, 3  # misses one pair in 1,200 at 0.8, one in 450,000 at 0.9
+PART = 4096                 # lines of one shingle that a task compares with others
+ROUNDING = 1e-9
 _random = random.Random(5)
 MASKS = [_random.getrandbits(31) for _ in range(BANDS * BAND_VALUES)]
 
@@ -50,21 +51,54 @@ def _buckets(lines: DataFrame) -> DataFrame:
     return least.select(F.col("line_id").alias("id"), F.explode(F.array(*keys)).alias("key"))
 
 
-def _checker(lines: DataFrame, threshold: float) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
-    def of(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs (a, b) whose shingle sets reach the threshold."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("line_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
+    sizes = F.size("a_set") + F.size("b_set")
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    return kept(pairs.where(both * (1 + threshold) >= threshold * sizes - ROUNDING).select("a", "b"))
+
+
+def _pairs_apart(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of lines in different components that can reach the threshold.
+
+    Two sets that do share one of their rarest shingles: with all sets in the
+    same order, rarest first, the first common shingle comes so early in both
+    that enough others can follow. Only pairs of which this holds become rows.
+    """
+    apart = F.col("root") != F.col("main")
+    lines = mixed.groupBy("id", "root").agg(F.max(apart).alias("apart"))
+    shingles = kept(lines.join(sets.withColumnRenamed("line_id", "id"), "id")
+                    .select("id", "root", "apart", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("lines")).where("lines > 1")
+    in_order = F.sort_array(F.collect_list(F.struct(F.coalesce("lines", F.lit(1)).alias("lines"), "shingle")))
+    early = F.col("size") - F.ceil(threshold * F.col("size") - ROUNDING) + 1
+    rarest = kept(shingles.join(counts, "shingle", "left").groupBy("id", "root", "apart", "size").agg(in_order.alias("all"))
+                  .select("id", "root", "apart", "size", F.posexplode(F.slice("all", F.lit(1), early.cast("int"))))
+                  .select("id", "root", "apart", (F.col("size") - F.col("pos")).alias("left"), "size", "col.*")
+                  .where("lines > 1"))
+    # A shingle of many lines is dealt out to several tasks.
+    parts = F.ceil(F.col("lines") / PART)
+    others = rarest.select("shingle", F.pmod(F.xxhash64("id"), parts).alias("part"), F.col("id").alias("other"),
+                           F.col("root").alias("other_root"), F.col("left").alias("other_left"),
+                           F.col("size").alias("other_size"))
+    seeking = rarest.where("apart").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    enough = (F.least("left", "other_left") * (1 + threshold)
+              >= threshold * (F.col("size") + F.col("other_size")) - ROUNDING)
+    return (seeking.join(others, ["shingle", "part"]).where((F.col("root") != F.col("other_root")) & enough)
+            .select(*pair("id", "other")).distinct())
+
+
+def _links(lines: DataFrame, threshold: float) -> DataFrame:
+    """Links that connect all lines alike."""
+    def compare_among(ids: DataFrame) -> tuple[Links, Links]:
         sets = written(lines.groupBy("line_id").agg(F.first("line").alias("line"))
                        .join(ids.toDF("line_id"), "line_id", "left_semi")
                        .select("line_id", F.array_distinct(_shingles("line")).alias("shingles")))
-
-        def similar(pairs: DataFrame) -> DataFrame:
-            for side in ("a", "b"):
-                pairs = pairs.join(sets.select(F.col("line_id").alias(side),
-                                               F.col("shingles").alias(f"{side}_set")), side)
-            sizes = F.size("a_set") + F.size("b_set")
-            both = F.size(F.array_intersect("a_set", "b_set"))
-            return kept(pairs.where(both * (1 + threshold) >= threshold * sizes - 1e-9).select("a", "b"))
-        return similar
-    return of
+        return (lambda pairs: _similar(pairs, sets, threshold),
+                lambda mixed: _similar(_pairs_apart(mixed, sets, threshold), sets, threshold))
+    return links_in_buckets(_buckets(lines), compare_among)
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -79,7 +113,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     lines = _lines(docs)
     places = written(lines.select("doc_id", "line_no", "line_id"))
-    links = links_in_buckets(_buckets(lines), _checker(lines, threshold))
+    links = _links(lines, threshold)
     firsts = places.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     roots = components(links).withColumnRenamed("id", "line_id")
     alike = roots.join(firsts, "line_id")

@@ -215,8 +215,9 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     buckets = leading.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key")).select(
         "id", "band", F.xxhash64("band", "key").alias("key"))
     values = leading.select("doc_id", "values")
-    links = links_in_buckets(buckets, lambda ids: lambda pairs: _links(pairs, texts, values, threshold),
-                             lambda mixed: _links_apart(mixed, texts, leading.drop("shingle_set"), threshold))
+    links = links_in_buckets(buckets, lambda ids: (
+        lambda pairs: _links(pairs, texts, values, threshold),
+        lambda mixed: _links_apart(mixed, texts, leading.drop("shingle_set"), threshold)))
     roots = components(links)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first")
                .agg(F.count("*").alias("links")))

@@ -201,6 +201,21 @@ def test_lines_alike_keep_the_first(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_lines_left_apart_meet_by_their_rarest_shingles(spark):
+    """No pair of lines that are alike is missed, however many edits the others have."""
+    words = sorted(set(WORDS))[:30]
+    sets = []
+    for n in range(60):
+        edited = {i: f"edit{rng.randrange(12)}" for i in rng.sample(range(30), n % 7)}
+        sets.append(sorted({zlib.crc32(f"{i} {edited.get(i, w)}".encode()) % 2**31 for i, w in enumerate(words)}))
+    members = spark.createDataFrame([(7, i, i, 0) for i in range(60)], "key long, id long, root long, main long")
+    frame = spark.createDataFrame(list(enumerate(sets)), "line_id long, shingles array<int>")
+    pairs = {tuple(r) for r in line_dedup._pairs_apart(members, frame, 0.8).collect()}
+    alike = {(a, b) for a, b in combinations(range(60), 2)
+             if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    assert alike and alike <= pairs and len(pairs) < 60 * 59 / 2
+
+
 def test_licences_need_their_sentences_in_order(spark):
     bsd = [licences.SENTENCES[k].capitalize() + "." for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
     texts = ["Some text.\nReleased under the MIT License.", " ".join(bsd), " ".join(bsd[:3]).replace(" the ", "\nthe ", 2),
