@@ -1,10 +1,10 @@
 """Fuzzy duplicate lines by MinHash over character shingles, with built-in functions only.
 
-A line's shingles are the twelve characters from the start of each word on, so
-they follow an edit as words do but tell apart what letters they hold. One
-aggregation keeps the smallest value of each hash function. Lines that agree in a band of values are candidates,
-verified on their whole shingle sets; union-find joins the verified links, and
-of each component the first line stays.
+A line's shingles are the twelve characters from each of its characters on, so
+that every part of it counts, with or without spaces. One aggregation keeps the
+smallest value of each hash function. Lines that agree in a band of values are
+candidates, verified on their whole shingle sets; union-find joins the verified
+links, and of each component the first line stays.
 """
 
 from __future__ import annotations
@@ -36,14 +36,15 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _shingles(line: str) -> Column:
-    """Hashes of the ``SHINGLE`` characters from the start of each word on."""
-    from_words = F.regexp_extract_all(line, F.lit(f"(?=(\\S.{{0,{SHINGLE - 1}}}))\\S+"), F.lit(1))
-    return F.transform(from_words, lambda s: F.hash(s))
+    """The ``SHINGLE`` characters from each character on; a shorter line is its own shingle."""
+    every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))."), F.lit(1))
+    return F.when(F.char_length(line) < SHINGLE, F.array(line)).otherwise(every)
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
     """The bands of each different line: id and key."""
-    hashes = lines.select("line_id", F.explode(_shingles("line")).alias("hash"))
+    hashes = lines.select("line_id", F.explode(_shingles("line")).alias("shingle")).select(
+        "line_id", F.hash("shingle").alias("hash"))
     # Each mask orders the hashes anew.
     least = hashes.groupBy("line_id").agg(
         *[F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"v{i}") for i, mask in enumerate(MASKS)])
@@ -95,7 +96,7 @@ def _links(lines: DataFrame, threshold: float) -> DataFrame:
     def compare_among(ids: DataFrame) -> tuple[Links, Links]:
         sets = written(lines.groupBy("line_id").agg(F.first("line").alias("line"))
                        .join(ids.toDF("line_id"), "line_id", "left_semi")
-                       .select("line_id", F.array_distinct(_shingles("line")).alias("shingles")))
+                       .select("line_id", F.array_distinct(F.transform(_shingles("line"), lambda s: F.hash(s))).alias("shingles")))
         return (lambda pairs: _similar(pairs, sets, threshold),
                 lambda mixed: _similar(_pairs_apart(mixed, sets, threshold), sets, threshold))
     return links_in_buckets(_buckets(lines), compare_among)
@@ -104,8 +105,9 @@ def _links(lines: DataFrame, threshold: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Which lines repeat an earlier one, in the same words or nearly.
 
-    Lines are alike if the Jaccard similarity of their shingle sets reaches
-    ``threshold``, or if chains of such lines connect them. Returns one row per line that is not
+    Lines are alike if the Jaccard similarity of their sets of twelve-character
+    shingles reaches ``threshold``, or if chains of such lines connect them. A
+    shorter line is alike only to itself. Returns one row per line that is not
     blank: doc_id, line_no (from 1), keep_doc_id and keep_line_no (the first of
     all lines alike, by document and number) and kept. Null and empty texts
     have no lines; rows that repeat a doc_id repeat its lines, all with the

@@ -201,6 +201,14 @@ def test_lines_alike_keep_the_first(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    texts = ["https://example.org/news/2024/harvest-festival", "https://example.org/shop/garden/watering-can-green",
+             "今天早上我们一起去了市场买了很多新鲜的蔬菜和水果", "今天早上我们一起去了市场但是那里的店都已经关门了",
+             "a" * 12 + "b" * 60, "a" * 12 + "c" * 60]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs).where("kept").count() == len(texts)
+
+
 def test_lines_left_apart_meet_by_their_rarest_shingles(spark):
     """No pair of lines that are alike is missed, however many edits the others have."""
     words = sorted(set(WORDS))[:30]
