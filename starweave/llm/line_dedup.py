@@ -9,8 +9,6 @@ links, and of each component the first line stays.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +21,6 @@ THRESHOLD = 0.8
 BANDS, BAND_VALUES = 10, 3  # misses one pair in 1,200 at 0.8, one in 450,000 at 0.9
 PART = 4096                 # lines of one shingle that a task compares with others
 ROUNDING = 1e-9
-_random = random.Random(5)
-MASKS = [_random.getrandbits(31) for _ in range(BANDS * BAND_VALUES)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -43,11 +39,15 @@ def _shingles(line: str) -> Column:
 
 def _buckets(lines: DataFrame) -> DataFrame:
     """The bands of each different line: id and key."""
-    hashes = lines.select("line_id", F.explode(_shingles("line")).alias("shingle")).select(
-        "line_id", F.hash("shingle").alias("hash"))
-    # Each mask orders the hashes anew.
+    return _bands(lines.select("line_id", F.explode(_shingles("line")).alias("shingle")).select(
+        "line_id", F.hash("shingle").alias("hash")))
+
+
+def _bands(hashes: DataFrame) -> DataFrame:
+    """The bands of each set of hashes (line_id, hash): id and key."""
+    # Hashed again with a seed of its own, each value sees the shingles in an order of its own.
     least = hashes.groupBy("line_id").agg(
-        *[F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"v{i}") for i, mask in enumerate(MASKS)])
+        *[F.min(F.hash("hash", F.lit(seed))).alias(f"v{seed}") for seed in range(BANDS * BAND_VALUES)])
     keys = [F.xxhash64(F.lit(b), *[f"v{b * BAND_VALUES + i}" for i in range(BAND_VALUES)]) for b in range(BANDS)]
     return least.select(F.col("line_id").alias("id"), F.explode(F.array(*keys)).alias("key"))
 

@@ -209,6 +209,20 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert line_dedup.repeated_lines(docs).where("kept").count() == len(texts)
 
 
+def test_few_pairs_at_the_threshold_share_no_band(spark):
+    """Short lines included: sets of 8, 16 and 32 common hashes, a fifth of all hashes not common."""
+    draw, sets = random.Random(8), []
+    for n in range(6000):
+        common = (8, 16, 32)[n % 3]
+        hashes = [draw.randrange(-2**31, 2**31) for _ in range(common * 5 // 4)]
+        own = hashes[common:]
+        sets += [(2 * n, hashes[:common] + own[::2]), (2 * n + 1, hashes[:common] + own[1::2])]
+    frame = spark.createDataFrame(sets, "line_id long, hashes array<int>")
+    bands = line_dedup._bands(frame.select("line_id", F.explode("hashes").alias("hash")))
+    met = bands.groupBy("key", F.floor(F.col("id") / 2).alias("pair")).count().where("count > 1").select("pair").distinct()
+    assert 6000 - met.count() <= 15  # 5 are expected
+
+
 def test_lines_left_apart_meet_by_their_rarest_shingles(spark):
     """No pair of lines that are alike is missed, however many edits the others have."""
     words = sorted(set(WORDS))[:30]
