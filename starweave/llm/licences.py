@@ -1,9 +1,10 @@
 """Licence notices recognised by the order of their sentences.
 
-A text is cut into sentences, each is normalised (lower case, letters and
-digits only) and looked up among the known sentences of public licences. The
-identifiers found, in order, are then matched against rules: a rule names a
-licence and the sentences that must follow each other for it.
+A text is normalised (lower case, letters and digits only) and searched for
+the known sentences of public licences, each from the start of a sentence or
+line to the end of one, however its lines are wrapped. The identifiers found, in
+order, are then matched against rules: a rule names a licence and the sentences
+that must follow each other for it.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ SENTENCES = {
     "cc-by-sa-long": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
     "cc-by-nc-long": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-work": "this work is licensed under cc by 4 0",
+    "cc-by-sa-work": "this work is licensed under cc by sa 4 0",
+    "cc-by-nc-work": "this work is licensed under cc by nc 4 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "all-rights": "all rights reserved",
 }
@@ -68,10 +72,13 @@ RULES = [
     ("MPL-2.0", ["mpl-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-4.0", ["cc-by-long"]),
+    ("CC-BY-4.0", ["cc-by-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-long"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-work"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-long"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-work"]),
     ("Unlicense", ["unlicense"]),
     ("all-rights-reserved", ["all-rights"]),
 ]
@@ -82,34 +89,24 @@ OVERRIDES = {"BSD-3-Clause": "BSD-2-Clause"}
 TRIGGERS = ("licens", "permission", "permitted", "redistribut", "warrant", "reserved", "public domain")
 
 _END = "\u0001"
+# Between two words: a space, a line end, or a stop inside the sentence ("free software: you can", "v. 2.0").
+_GAP = f"(?:[ \n]|{_END}\n?)"
+_KNOWN = (f"(?:^|(?<=[\n{_END}]))(?:[0-9] )?("
+          + "|".join(s.replace(" ", _GAP) for s in SENTENCES.values()) + f")(?=[\n{_END}]|$)")
 
 
-def _sentences(text: Column) -> Column:
-    """``text`` normalised, with a mark where a sentence ends at a stop before white space.
-
-    Line ends stay: whether they end sentences is for the caller to try.
-    """
+def _normalised(text: Column) -> Column:
+    """Words of ``text`` with a space, a line end or a mark for the end of a sentence between them."""
     marked = F.regexp_replace(F.lower(text), r"[.;:!?]+[\"')]*(?=\s|$)", _END)
-    return F.regexp_replace(marked, f"[^a-z0-9{_END}\n]+", " ")
+    words = F.regexp_replace(marked, f"[^a-z0-9{_END}\n]+", " ")
+    return F.trim(F.regexp_replace(words, f" ?([\n{_END}]) ?", "$1"))
 
 
 def _identifiers(text: Column) -> Column:
-    """Identifiers of the known sentences of ``text``, in order, as `` a  b  c ``.
-
-    Line ends are read as ends of sentences first; a text whose lines hold no
-    known sentence is read once more with its lines joined.
-    """
+    """Identifiers of the known sentences of ``text``, in order."""
     known = F.create_map(*[F.lit(x) for sentence in SENTENCES for x in (SENTENCES[sentence], sentence)])
-
-    def found(sentences: Column) -> Column:
-        ids = F.transform(F.split(sentences, _END),
-                          lambda s: known[F.trim(F.regexp_replace(s, " +", " "))])
-        return F.filter(ids, lambda i: i.isNotNull())
-
-    plain = _sentences(text)
-    by_line = found(F.translate(plain, "\n", _END))
-    joined = found(F.translate(plain, "\n", " "))
-    return F.when(F.size(by_line) >= F.size(joined), by_line).otherwise(joined)
+    found = F.regexp_extract_all(_normalised(text), F.lit(_KNOWN), F.lit(1))
+    return F.transform(found, lambda s: known[F.regexp_replace(s, f"[\n{_END}]+", " ")])
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:

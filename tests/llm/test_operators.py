@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import textwrap
 import zlib
 from itertools import combinations
 
@@ -247,6 +248,57 @@ def test_licences_need_their_sentences_in_order(spark):
     assert all(any(t in s for t in licences.TRIGGERS) for s in licences.SENTENCES.values())
 
 
+GPL = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU General Public "
+       "License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any "
+       "later version.\n\nThis program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+       "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.")
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+       "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list "
+       "of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright "
+       "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+       "with the distribution.")
+NOTICES = {
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                  "compliance with the License. You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+           "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+           "permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above "
+           "copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + "\n\n3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+                    "endorse or promote products derived from this software without specific prior written permission.",
+    "GPL-3.0-or-later": GPL.format(":", ",", 3), "GPL-2.0-or-later": GPL.format(";", ";", 2),
+    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+               "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0": "This work is licensed under CC BY-NC 4.0. To view a copy of this license, visit its page.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "all-rights-reserved": "All rights reserved.",
+}
+
+
+def test_every_licence_is_found_in_its_usual_notice(spark):
+    assert set(NOTICES) == {licence for licence, _ in licences.RULES}
+    texts = []
+    for licence, notice in NOTICES.items():
+        wrapped = "\n\n".join(textwrap.fill(p, 50) for p in notice.split("\n\n"))
+        for text in (notice, wrapped, textwrap.indent(wrapped, " * ", lambda line: True)):
+            texts += [(text, {licence}), ("Copyright (c) 2020 A. Name\n\n" + text, {licence}),
+                      ("Copyright (c) 2020 A. Name\n" + text, {licence}),
+                      ("Released under the MIT License\n" + text, {licence, "MIT"})]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for r in licences.licence_notices(docs).collect():
+        found[r["doc_id"]].add(r["licence"])
+    assert found == {i: want for i, (_, want) in enumerate(texts)}
+
+
 @pytest.mark.parametrize("html, text", [
     ("<p>One<p>Two <b>bo</b>ld<br>next", "One\n\nTwo bold\nnext"),
     ("<ul><li>a<li>b<ol><li>x<li>y</ol></ul>", "- a\n- b\n  1. x\n  2. y"),
