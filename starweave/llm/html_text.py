@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from starweave.llm.tables import table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg math datalist".split())
+HIDDEN = frozenset("head title script style template noscript iframe object datalist".split())
+HIDDEN_IN_DRAWINGS = frozenset("defs desc metadata symbol annotation annotation-xml".split())  # in svg and math
+IN_HEAD = frozenset("html head title base link meta style script noscript template".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = APART | frozenset(
     "html body address article aside dd details dialog div dt fieldset figcaption footer form header "
@@ -89,12 +91,15 @@ class PageText(HTMLParser):
         return "\n".join(self.boxes[0].lines)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in ENDS:
             self._end_open(*ENDS[tag])
         if tag in ENDS_PARAGRAPH:
             self._end_open({"p"}, WALLS)
         attributes = dict(attrs)
-        hidden = (tag in HIDDEN or "hidden" in attributes
+        hidden = (tag in HIDDEN or tag in HIDDEN_IN_DRAWINGS and any(t in ("svg", "math") for t, _ in self.stack)
+                  or "hidden" in attributes
                   or bool(_INVISIBLE.search(attributes.get("style") or "")))
         if tag in VOID:
             if tag in ("br", "hr") and not self.hidden and not hidden:
@@ -112,9 +117,16 @@ class PageText(HTMLParser):
         self._end_open({tag}, walls)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             self.boxes[-1].inline.append(data)
 
+    def _end_head(self) -> None:
+        """Leave a head that was not closed before what cannot stand in it."""
+        if self.stack and self.stack[-1][0] == "head":
+            self._leave()
+
     def _inside(self, tag: str) -> bool:
         for open_tag, _ in reversed(self.stack):
             if open_tag in (tag, "table"):
@@ -140,7 +152,9 @@ class PageText(HTMLParser):
         if tag in BLOCKS:
             box.end_line(self.preserved > 0)
             box.apart |= tag in APART and not (tag in ("ul", "ol") and self.lists)
-        if tag == "pre":
+        if tag == "text":  # a label in a drawing
+            box.inline.append(" ")
+        elif tag == "pre":
             self.preserved += 1
         elif tag in ("ul", "ol", "menu"):
             self.lists.append(1 if tag == "ol" else None)

@@ -305,6 +305,11 @@ def test_every_licence_is_found_in_its_usual_notice(spark):
     ("<table><tr><th>Name<th>No<tr><td>fig roll<td>3</table>after", "Name      No\nfig roll  3\n\nafter"),
     ("<head><title>t</title><style>p{}</style></head><div hidden>no</div><i style='display:none'>no</i>yes", "yes"),
     ("<pre>a\n  b</pre>&lt;c&gt;", "a\n  b\n\n<c>"), ("", ""), ("</td></p><td>x", "x"), ("<div>" * 3000 + "deep", "deep"),
+    ("<html><head><title>T</title><h1>Hello</h1><p>Text", "Hello\n\nText"),
+    ("<head><meta charset=utf-8>\n<title>T</title>\nBare text", "Bare text"), ("<title>T</title><p>No head", "No head"),
+    ("<head><noscript><p>no</p></noscript><style>p{}</style><title>T</title></head>yes", "yes"),
+    ("So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>, see "
+     "<svg><title>no</title><defs><text>no</text></defs><text>North</text><text>South</text></svg>.", "So x=2, see North South."),
 ])
 def test_page_text(html, text):
     assert PageText().text(html) == text
