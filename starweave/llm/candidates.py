@@ -19,8 +19,9 @@ def pair(a: Column | str, b: Column | str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def links_in_buckets(buckets: DataFrame, compare_among: Callable[[DataFrame], tuple[Links, Links]]) -> DataFrame:
-    """Links that connect all similar items sharing a bucket.
+def links_in_buckets(buckets: DataFrame, compare_among: Callable[[DataFrame], tuple[Links, Links]]
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Links that connect all similar items sharing a bucket, and the ids (column id) in large buckets.
 
     ``buckets`` has id (long) and key (long): an item's buckets.
     ``compare_among`` gets the ids (column id) of all items that share a bucket
@@ -33,7 +34,7 @@ def links_in_buckets(buckets: DataFrame, compare_among: Callable[[DataFrame], tu
     several components: the columns of ``buckets``, root (an item's component)
     and main (the component most members are in). It returns the links between
     items of different components. So every two items of a bucket were either
-    compared or are connected.
+    compared or are connected. Of items in large buckets some links are missing.
     """
     sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = written(buckets.join(sizes, "key"))
@@ -54,4 +55,4 @@ def links_in_buckets(buckets: DataFrame, compare_among: Callable[[DataFrame], tu
     main = (placed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
             .agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("roots"))
             .where("roots > 1").select("key", F.col("m.root").alias("main")))
-    return links.unionByName(link_apart(kept(placed.join(main, "key"))))
+    return links.unionByName(link_apart(kept(placed.join(main, "key")))), large.select("id").distinct()

@@ -99,7 +99,7 @@ def _links(lines: DataFrame, threshold: float) -> DataFrame:
                        .select("line_id", F.array_distinct(F.transform(_shingles("line"), lambda s: F.hash(s))).alias("shingles")))
         return (lambda pairs: _similar(pairs, sets, threshold),
                 lambda mixed: _similar(_pairs_apart(mixed, sets, threshold), sets, threshold))
-    return links_in_buckets(_buckets(lines), compare_among)
+    return links_in_buckets(_buckets(lines), compare_among)[0]
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -10,6 +10,7 @@ Large groups are not compared pair by pair: texts of a large bucket meet a
 leading text first, and each other only if they then still lie in different
 classes. Those comparisons run block against block inside a task, so that even
 a group with many texts just below the threshold never becomes a table of pairs.
+How many texts each one is similar to is counted in the same way, class by class.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ BANDS, BAND_VALUES = 40, 6  # a pair at 0.8 is missed once in 200,000 times
 LOOK = 24                   # values compared at a time
 TOLERANCE = 1e-4            # drop a pair when it reaches the threshold less probably
 SALTS = 16
+COLUMNS = 4096              # shingles counted at a time
 BLOCK, LONG = 400, 2000     # texts in a block; a text counts once more for each so many shingles
 
 _rng = np.random.default_rng(11)
@@ -192,13 +194,71 @@ def _links_apart(mixed: DataFrame, texts: DataFrame, leading: DataFrame, thresho
     return kept(dealt.groupBy("key", "i", "j").applyInPandas(_compare(threshold), "a long, b long, similarity double"))
 
 
+def _common(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many shingles each of the ``first`` sets shares with each of the ``second``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[owner[part], column[part] - start] = 1
+        common += has[first] @ has[second].T
+    return common.astype(np.int64)
+
+
+def _count_links(threshold: float):
+    """Links between two blocks of a class, or within one, as a number for each text."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = list(shingle_sets(rows["text"].tolist(), SHINGLE_WORDS))
+        full = np.array([len(s) > 0 for s in sets])
+        rows, sets = rows[full], [s for s in sets if len(s)]
+        ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()
+        first, second = (np.flatnonzero(block == rows[c].to_numpy()) for c in ("i", "j"))
+        if not len(first) or not len(second):
+            return pd.DataFrame({"id": ids[:0], "links": ids[:0]})
+        sizes, common = np.array([len(s) for s in sets]), _common(sets, first, second)
+        x, y = np.nonzero(common / (sizes[first][:, None] + sizes[second] - common) >= threshold)
+        pairs = pd.DataFrame({"a": ids[first[x]], "b": ids[second[y]]}).query("a != b").drop_duplicates()
+        # Within one block each pair is there in both orders.
+        ends = pairs["a"] if rows["i"].iat[0] == rows["j"].iat[0] else pd.concat([pairs["a"], pairs["b"]])
+        found, links = np.unique(ends.to_numpy(), return_counts=True)
+        return pd.DataFrame({"id": found, "links": links})
+    return run
+
+
+def _degrees(links: DataFrame, roots: DataFrame, crowded: DataFrame, texts: DataFrame, leading: DataFrame,
+             threshold: float) -> DataFrame:
+    """To how many texts each linked text is similar (id, links).
+
+    ``links`` has all links of a class, unless texts of it are ``crowded`` in
+    large buckets; all pairs of such a class are compared, block against block.
+    """
+    known = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("known"))
+    partly = roots.join(crowded, "id", "left_semi").select("root").distinct()
+    members = roots.join(partly, "root").join(leading.select(F.col("doc_id").alias("id"), "size"), "id")
+    blocks = (members.groupBy("root").agg(F.ceil(F.sum(1 + F.col("size") / LONG) / BLOCK).alias("blocks"),
+                                          F.count("*").alias("texts")).where("texts > 2"))
+    dealt = (members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+             .join(texts.withColumnRenamed("doc_id", "id"), "id")
+             .select("root", "id", "block", "text", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+             .select("root", "id", "block", "text", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    counted = (dealt.groupBy("root", "i", "j").applyInPandas(_count_links(threshold), "id long, links long")
+               .groupBy("id").agg(F.sum("links").alias("links")))
+    return known.join(counted, "id", "left").select("id", F.coalesce("links", "known").alias("links"))
+
+
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of ``threshold``.
 
     Returns one row per document: doc_id, class_id (the smallest doc_id that
     chains of such similar documents lead to), same_text_id (smallest doc_id
-    with the same set of shingles) and links (verified links to documents with
-    another set; pairs known to share a class are not compared). A text of
+    with the same set of shingles) and links (how many other sets of shingles
+    are similar enough to its own, each counted once for all its documents). A text of
     fewer than five words has one shingle of all its words. Null and empty
     texts are alone in their class. Rows that repeat a doc_id with different
     texts are one document, similar to what any of them is similar to. An
@@ -215,12 +275,11 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     buckets = leading.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key")).select(
         "id", "band", F.xxhash64("band", "key").alias("key"))
     values = leading.select("doc_id", "values")
-    links = links_in_buckets(buckets, lambda ids: (
+    links, crowded = links_in_buckets(buckets, lambda ids: (
         lambda pairs: _links(pairs, texts, values, threshold),
         lambda mixed: _links_apart(mixed, texts, leading.drop("shingle_set"), threshold)))
     roots = components(links)
-    degrees = (links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first")
-               .agg(F.count("*").alias("links")))
+    degrees = _degrees(links, roots, crowded, texts, leading, threshold).withColumnRenamed("id", "first")
     found = (same.join(roots.withColumnRenamed("id", "first"), "first", "left").join(degrees, "first", "left")
              .groupBy("doc_id").agg(F.min("first").alias("first"), F.min("root").alias("root"),
                                     F.sum("links").alias("links")))

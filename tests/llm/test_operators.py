@@ -96,6 +96,24 @@ def test_similar_documents(docs, rows, nothing):
     assert similar_documents.similar_documents(nothing).count() == 0
 
 
+def test_every_similar_document_is_counted(spark, monkeypatch):
+    """Also where many different near copies share their buckets and lie in several blocks."""
+    monkeypatch.setattr(similar_documents, "BLOCK", 25)
+    base, texts = _text(150).split(), []
+    for n in range(60):
+        edited = list(base)
+        for i in rng.sample(range(150), n % 5):
+            edited[i] = f"edit{n}"
+        texts.append(" ".join(edited))
+    texts += [_text(150), "one two", None]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(_words, texts)]
+    firsts = {frozenset(s): s for s in sets if s}.values()
+    want = {i: sum(s != o and len(s & o) >= 0.8 * len(s | o) for o in firsts) if s else 0 for i, s in enumerate(sets)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["links"] for r in similar_documents.similar_documents(docs).collect()} == want
+    assert max(want.values()) > 30
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     got = {r["id"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
