@@ -1,5 +1,5 @@
 """Joins against code lists: validity filters, label decoding and the
-first-containing-label theta lookup.
+first-containing-label lookup.
 
 Code lists are fixed text files (hundreds of entries), so they are broadcast,
 but only after their size is checked; above the bound the join is left to the
@@ -92,19 +92,26 @@ def decode_in(df: DataFrame, lookup: DataFrame, list_name: str, key: Column, lab
     return matched.select(*keep)
 
 
+def label_parts(codes: DataFrame, out: str = "code") -> DataFrame:
+    """Every part of every label in lower case, as ``part``, with the code of the
+    first entry whose label has it.
+
+    Turns a search for the first label that contains a text into a join by
+    equality. The list grows with the labels alone: one of n characters has
+    n * (n + 1) / 2 parts. Empty text is no part.
+    """
+    labels = codes.select("code", "ordinal", F.lower("label").alias("_label")).where("_label <> ''")
+    starts = labels.withColumn("_from", F.explode(F.sequence(F.lit(1), F.length("_label"))))
+    lengths = F.sequence(F.lit(1), F.length("_label") - F.col("_from") + 1)
+    parts = F.explode(F.transform(lengths, lambda n: F.substr("_label", F.col("_from"), n)))
+    return starts.select("code", "ordinal", parts.alias("part")).groupBy("part").agg(F.min_by("code", "ordinal").alias(out))
+
+
 def first_containing(df: DataFrame, column: str, codes: DataFrame, out: str = "code") -> DataFrame:
     """For each distinct non-NULL value of ``column``, the code of the entry with
     the smallest ordinal whose label contains the value, ignoring case.
 
-    A theta join: each distinct value is tested against every label of the
-    broadcast list (a nested-loop join whose cost is distinct values × list
-    entries, never rows × entries). Empty text and values contained in no
-    label give NULL. Returns ``(column, out)``.
+    Empty text and values contained in no label give NULL. Returns ``(column, out)``.
     """
     values = df.where(F.col(column).isNotNull()).select(column).distinct()
-    labels = bounded_broadcast(
-        codes.select(F.col("code").alias("_code"), F.col("ordinal").alias("_ord"),
-                     F.lower("label").alias("_label")))
-    cond = (F.length(F.col(column)) > 0) & F.col("_label").contains(F.lower(F.col(column)))
-    matched = values.join(labels, cond, "left")
-    return matched.groupBy(column).agg(F.min_by("_code", "_ord").alias(out))
+    return values.join(label_parts(codes, out), F.lower(column) == F.col("part"), "left").select(column, out)

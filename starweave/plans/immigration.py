@@ -7,9 +7,9 @@ label contains the city's name, ignoring case; linked readings form the weather
 dimension, and arrivals joined to it on the port form the fact.
 
 Scale notes: code lists are fixed files, so they are broadcast behind a size
-check. The port filter is a broadcast semi-join, the link a nested-loop join of
-*distinct* city names against the broadcast list, and the fact joins two sides
-that are each narrowed and de-duplicated first. One port may hold a large share
+check. The port filter is a broadcast semi-join, the link a join by equality with
+the parts of all port labels, and the fact joins two sides that are each narrowed
+and de-duplicated first. One port may hold a large share
 of the arrivals; every aggregation here is partial before its shuffle, and the
 fact's join key side is de-duplicated, so no task receives that port's raw rows.
 """
@@ -28,6 +28,7 @@ from starweave.operators.lookups import (
     first_containing,
     keep_listed,
     keyed_lookup,
+    label_parts,
 )
 from starweave.operators.profile import distinct_values, null_profile, take_first
 from starweave.sources.code_lists import label_code_lists, port_code_list
@@ -76,8 +77,8 @@ def city_port_link(readings: DataFrame, ports: DataFrame) -> DataFrame:
 
 def weather_dim(clean_readings: DataFrame, ports: DataFrame) -> DataFrame:
     """Cleaned readings whose city links to a port, with that port."""
-    links = city_port_link(clean_readings, ports).where(F.col("i94port").isNotNull())
-    return clean_readings.join(links, "City").select(*WEATHER_COLUMNS)
+    links = label_parts(ports, "i94port")
+    return clean_readings.join(links, F.lower("City") == F.col("part")).select(*WEATHER_COLUMNS)
 
 
 def immigration_dim(clean: DataFrame) -> DataFrame:

@@ -17,6 +17,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
 
 
+def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write text columns as CSV with a header, replacing earlier output, so that
+    ``read_csv`` gives the same values back: NULL, empty text, quotes, outer
+    spaces and line breaks included."""
+    (df.write.mode("overwrite").options(header=True, sep=sep, escape='"', ignoreLeadingWhiteSpace=False,
+                                        ignoreTrailingWhiteSpace=False).csv(path))
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
                       replace: str = "static", spread: int | None = None) -> None:
     """Write ``df`` as Parquet in ``key=value`` folders of ``by``.

@@ -34,10 +34,12 @@ INVALID_CODES = ("XXX", "888", "UNK")
 
 
 def read_label_lines(spark: SparkSession, path: str, file: str) -> DataFrame:
-    """The lines of one code-list text file as ``(file, line_no, line)``."""
+    """The lines of one code-list text file as ``(file, line_no, line)``, without
+    white space at their ends."""
     text = spark.read.text(path, wholetext=True)
     return (text.select(F.posexplode(F.split("value", "\n")).alias("place", "line"))
-            .select(F.lit(file).alias("file"), (F.col("place") + 1).alias("line_no"), "line"))
+            .select(F.lit(file).alias("file"), (F.col("place") + 1).alias("line_no"),
+                    F.regexp_replace("line", r"\s+$", "").alias("line")))
 
 
 def clean_label(raw: Column) -> Column:

@@ -32,6 +32,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     missing = set(RAW_TABLES[name].fieldNames()) - set(rows.columns)
     if missing:
         raise ValueError(f"{name} has no columns {sorted(missing)}")
+    if all(rows.schema[f.name].dataType == f.dataType for f in RAW_TABLES[name]):
+        return rows.select(*RAW_TABLES[name].fieldNames())
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
 
 
@@ -174,8 +176,13 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: T.StructTyp
     Without a schema and without ``infer`` every column is text, as the city
     temperature file is meant to be read; ``infer=True`` asks Spark to type
     the columns (one extra pass over the data).
+
+    A field in double quotes may hold separators, line breaks and doubled
+    quotes. Nothing between two separators is NULL, a pair of quotes is empty
+    text. A file is read by one task, as a line break may lie within a field.
     """
-    reader = spark.read.option("header", "true").option("sep", sep)
+    # The reader takes any text that equals nullValue for NULL, so it is one that no file holds.
+    reader = spark.read.options(header=True, sep=sep, escape='"', multiLine=True, nullValue="\ufdd0")
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
