@@ -27,8 +27,9 @@ WINDOW = 2048
 ID_BYTES = 4
 KNOWN_WORDS = 800_000
 _MARK = "\x01"
-# Letters whose lower case doesn't depend on their neighbours, then signs that start no contraction.
-_LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?%$#&*()|/-]*)")
+# Letters whose lower case is a letter and doesn't depend on their neighbours (that of İ ends in a
+# mark that joins the signs after it), then signs that start no contraction.
+_LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?%$#&*()|/-]*)")
 PIECES = ("doc_id long, start long, length long, token_bytes binary, doc_tokens long, "
           "sequence_id long, offset long")
 
