@@ -5,11 +5,11 @@ the longest phrase, padded at the end of a piece. Only these windows are counted
 A rollup then sums them over ever shorter beginnings, which gives the counts of
 all shorter phrases and of the single words.
 
-Most windows occur once and can't be part of a frequent phrase. So pairs of
-neighbouring words are counted first, under a hash, and windows are padded from
-the first pair on that is too rare. The frequent pairs are marked in a bitmap of
-fixed size: where it marks too many, more windows are counted than needed, and
-the results stay the same.
+Most windows occur once, and little of them is part of a frequent phrase. So
+words and pairs are counted first under a hash, then the longer phrases made of
+frequent pairs, and a window is padded from where its beginning gets too rare.
+The frequent hashes are marked in a bitmap of fixed size: where it marks too
+many, more windows are counted than needed, and the results stay the same.
 """
 
 from __future__ import annotations
@@ -24,18 +24,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starweave.llm.tables import kept, table
+from starweave.llm.tables import kept, table, written
 
 LONGEST = 4
 MIN_COUNT = 30
 TOP = 2000
 CONTAINED_PERCENT = 80
-# Bits of the bitmap of frequent pairs, 16 MB.
-PAIR_BITS = 1 << 27
+# Bits of the bitmap of frequent phrases, 16 MB.
+HASH_BITS = 1 << 27
 # Words that a task counts together; only memory depends on it.
-WORDS_AT_ONCE = 4_000_000
+WORDS_AT_ONCE = 1_500_000
 
 _BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"\n" * 10)
+_HASHED = "phrase long, n long"
+_HASH_MASK = np.uint64((1 << 40) - 1)  # short hashes take less room in shuffles; only the bitmap is made of them
 _BREAK, _PAD = 0, 1  # numbers of the end of a piece and of "no word"
 
 
@@ -57,7 +59,7 @@ class _Words:
         known = self.known
         for word in set(words).difference(known):
             known[word] = len(known)
-        self.texts.setdefault(lang, []).append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
+        self.texts.setdefault(lang, []).append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
         self.count += len(words)
 
     @cached_property
@@ -81,64 +83,90 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
         yield words
 
 
-def _pair_keys(words: _Words, lang: str, numbers: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word with the next one in this language."""
+def _beginnings(words: _Words, lang: str, numbers: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words from every place: a hash of them in this language, and whether they lie in one piece."""
+    count = len(numbers)
+    numbers = np.r_[numbers, np.full(longest - 1, _BREAK, numbers.dtype)]
     hashes = words.hashes[numbers]
-    key = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) ^ _hashed([lang.encode()])
-    return (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _in_parts(batches):
-        for lang, numbers in words.by_lang():
-            inside = (numbers[:-1] != _BREAK) & (numbers[1:] != _BREAK)
-            keys, counts = np.unique(_pair_keys(words, lang, numbers)[inside], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["pair", "n"])
-
-
-def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bitmap of the hashes of all pairs of words that occur often enough."""
-    pairs = (texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= min_count))
-    place = F.col("pair").bitwiseAND(PAIR_BITS - 1)
-    bits = pairs.select(F.shiftright(place, 6).alias("place"), F.expr("shiftleft(1L, cast(pair & 63 AS int))").alias("bit"))
-    marked = bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most PAIR_BITS / 64 rows
-    bitmap = np.zeros(PAIR_BITS // 64, np.int64)
+    key, whole = hashes[:count] ^ _hashed([lang.encode()]), numbers[:count] != _BREAK
+    yield key & _HASH_MASK, whole
+    for i in range(1, longest):
+        key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[i:i + count]
+        whole = whole & (numbers[i:i + count] != _BREAK)
+        yield key & _HASH_MASK, whole
+
+
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & np.uint64(64 * len(bitmap) - 1)
+    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _count_hashed(longest: int, pairs: Broadcast | None = None) -> Callable:
+    """Counts words and pairs; given the frequent pairs, the longer phrases made of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _in_parts(batches):
+            for lang, numbers in words.by_lang():
+                for length, (keys, whole) in enumerate(_beginnings(words, lang, numbers, longest), 1):
+                    if pairs is None:
+                        counted = whole
+                    elif length == 1:
+                        continue
+                    elif length == 2:
+                        linked = counted = whole & _marked(pairs.value, keys)
+                        continue
+                    else:
+                        counted = counted & np.r_[linked[length - 2:], np.zeros(length - 2, bool)][:len(keys)]
+                    found, counts = np.unique(keys[counted], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["phrase", "n"])
+    return run
+
+
+def _frequent(hashed: DataFrame, min_count: int) -> np.ndarray:
+    """Bitmap of the hashes that were counted often enough."""
+    phrases = hashed.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    place = F.shiftright(F.col("phrase").bitwiseAND(HASH_BITS - 1), 6).alias("place")
+    bits = phrases.select(place, F.expr("shiftleft(1L, CAST(phrase & 63 AS int))").alias("bit"))
+    marked = bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most HASH_BITS / 64 rows
+    bitmap = np.zeros(HASH_BITS // 64, np.int64)
     bitmap[marked["place"].to_numpy()] = marked["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
+def _windows(words: _Words, lang: str, numbers: np.ndarray, longest: int,
+             bitmap: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The different windows of 0, 1, ... words: the numbers of their words, column by column, and their counts."""
+    places = np.flatnonzero(numbers != _BREAK)
+    columns: list[np.ndarray] = []
+    window = np.zeros(len(places), np.int64)  # equal for equal windows
+
+    def different(chosen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        counts = np.bincount(window[chosen])
+        example = np.zeros(len(counts), np.int64)
+        example[window[chosen]] = np.flatnonzero(chosen)
+        found = np.flatnonzero(counts)
+        return [c[example[found]] for c in columns], counts[found]
+
+    for i, (keys, whole) in enumerate(_beginnings(words, lang, numbers, longest)):
+        longer = whole[places] & _marked(bitmap, keys[places])
+        yield different(~longer)
+        places = places[longer]
+        columns = [*(c[longer] for c in columns), numbers[places + i]]
+        window = np.unique(window[longer] << 32 | columns[-1], return_inverse=True)[1] if i else columns[0].astype(np.int64)
+    yield different(np.ones(len(places), bool))
+
+
 def _count_windows(frequent: Broadcast, longest: int) -> Callable:
     names = [f"w{i}" for i in range(1, longest + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = frequent.value
         for words in _in_parts(batches):
             texts = pa.array([b"" if w == b"\xff" else w for w in words.known], pa.binary()).cast(pa.string())
             for lang, numbers in words.by_lang():
-                key = _pair_keys(words, lang, numbers) & np.uint64(PAIR_BITS - 1)
-                joined = (bitmap[key >> np.uint64(6)] >> (key & np.uint64(63)) & np.uint64(1)).astype(bool)
-                joined = np.r_[joined & (numbers[:-1] != _BREAK) & (numbers[1:] != _BREAK), np.zeros(longest, bool)]
-                # Most windows hold one word; the others are numbered column by column.
-                single = np.bincount(numbers[~joined[:len(numbers)]], minlength=len(texts))
-                single[_BREAK] = 0
-                alone = np.flatnonzero(single)
-                start = np.flatnonzero(joined)
-                columns, inside, window = [numbers[start]], np.ones(len(start), bool), numbers[start]
-                for i in range(1, longest):
-                    inside = inside & joined[start + i - 1]
-                    columns.append(np.where(inside, numbers[np.minimum(start + i, len(numbers) - 1)], _PAD))
-                    _, first, window, counts = np.unique(window << 32 | columns[-1], return_index=True,
-                                                         return_inverse=True, return_counts=True)
-                if len(start):
-                    columns = [np.r_[c[first], alone if not i else np.full(len(alone), _PAD)] for i, c in enumerate(columns)]
-                    counts = np.r_[counts, single[alone]]
-                else:
-                    columns = [alone, *[np.full(len(alone), _PAD)] * (longest - 1)]
-                    counts = single[alone]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang]).take(pa.array(np.zeros(len(counts), np.int64))),
-                     *[texts.take(pa.array(c)) for c in columns], pa.array(counts)], ["lang", *names, "n"])
+                for columns, counts in _windows(words, lang, numbers, longest, frequent.value):
+                    padding = [np.full(len(counts), _PAD)] * (longest - len(columns))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang]).take(pa.array(np.zeros(len(counts), np.int64))),
+                         *[texts.take(pa.array(c)) for c in [*columns, *padding]], pa.array(counts)], ["lang", *names, "n"])
     return run
 
 
@@ -149,16 +177,31 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     Returns lang, words (an array) and a. Overlapping occurrences all count.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, min_count))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    frequent = _frequent(texts.mapInArrow(_count_hashed(2), _HASHED), min_count)
+    if longest > 2:
+        frequent |= _frequent(texts.mapInArrow(_count_hashed(longest, broadcast(frequent)), _HASHED), min_count)
     names = [f"w{i}" for i in range(1, longest + 1)]
-    windows = texts.mapInArrow(_count_windows(frequent, longest),
+    windows = texts.mapInArrow(_count_windows(broadcast(frequent), longest),
                                f"lang string, {', '.join(f'{n} string' for n in names)}, n long")
-    # Columns summed over are null, padding is empty text: a row that ends in
-    # padding repeats the count of windows that end there, which no phrase needs.
+    windows = written(windows.groupBy("lang", *names).agg(F.sum("n").alias("n")))
+    # Most windows hold one word, and a rollup repeats each for every column.
+    several, single = windows.where("w2 <> ''"), windows.where("w2 = ''")
+    sums = _beginning_sums(several, names).where((F.size("words") < 2) | (F.col("a") >= min_count))
+    return (sums.union(_beginning_sums(single, names[:1])).groupBy("lang", "words").agg(F.sum("a").alias("a"))
+            .where((F.size("words") == 0) | (F.col("a") >= min_count)))
+
+
+def _beginning_sums(windows: DataFrame, names: list[str]) -> DataFrame:
+    """Occurrences of each beginning of the windows, the empty one included.
+
+    Columns summed over are null and padding is empty text: what ends in padding
+    repeats the count of a shorter beginning and is left out.
+    """
     words = F.filter(F.array(*names), lambda w: w.isNotNull())
     return (windows.rollup("lang", *names).agg(F.sum("n").alias("a")).where("lang IS NOT NULL")
             .select("lang", words.alias("words"), "a")
-            .where((F.size("words") == 0) | ((F.col("a") >= min_count) & (F.get("words", F.size("words") - 1) != ""))))
+            .where((F.size("words") == 0) | (F.get("words", F.size("words") - 1) != "")))
 
 
 def _phrase(words: Column | str) -> Column:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from starweave.llm import collocations as module
@@ -53,8 +54,7 @@ def docs():
 
 
 @pytest.mark.parametrize("limits", [(4, 30, 80, 2000), (4, 3, 80, 50), (3, 8, 100, 2000), (2, 2, 80, 7)])
-def test_equals_brute_force(spark, docs, limits, monkeypatch):
-    monkeypatch.setattr(module, "WORDS_AT_ONCE", 900)
+def test_equals_brute_force(spark, docs, limits):
     rows = spark.createDataFrame(docs, "doc_id long, text string, lang string, n long, words string").repartition(3)
     longest, min_count, percent, top = limits
     got = collocations(rows, longest, min_count, percent, top).collect()
@@ -63,11 +63,18 @@ def test_equals_brute_force(spark, docs, limits, monkeypatch):
 
 
 def test_full_bitmap_changes_nothing(spark, docs, monkeypatch):
-    monkeypatch.setattr(module, "PAIR_BITS", 64)
+    monkeypatch.setattr(module, "HASH_BITS", 64)
     rows = spark.createDataFrame(docs, "doc_id long, text string, lang string, n long, words string")
     assert sorted(map(tuple, collocations(rows, min_count=9).collect())) == brute_force(docs, 4, 9, 80, 2000)
 
 
+def test_texts_are_counted_in_parts(monkeypatch):
+    monkeypatch.setattr(module, "WORDS_AT_ONCE", 5)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "text": ["a b", "b c. d", "", "x"]})
+    parts = [[sorted(p.known), p.count] for p in module._in_parts([batch, batch])]
+    assert [count for _, count in parts] == [8, 6, 5, 3] and parts[0][0] == [b"", b"a", b"b", b"c", b"d", b"\xff"]
+
+
 def test_nothing_to_find(spark):
     schema = "doc_id long, text string, lang string"
     assert collocations(spark.createDataFrame([], schema)).count() == 0
