@@ -9,6 +9,8 @@ and the cells of a table are aligned in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -76,6 +78,7 @@ class PageText(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, bool]] = []  # tag, whether it is hidden by itself
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in the stack
         self.hidden = 0
         self.preserved = 0
         self.boxes = [Box()]
@@ -98,8 +101,8 @@ class PageText(HTMLParser):
         if tag in ENDS_PARAGRAPH:
             self._end_open({"p"}, WALLS)
         attributes = dict(attrs)
-        hidden = (tag in HIDDEN or tag in HIDDEN_IN_DRAWINGS and any(t in ("svg", "math") for t, _ in self.stack)
-                  or "hidden" in attributes
+        in_drawing = bool(self.places["svg"] or self.places["math"])
+        hidden = (tag in HIDDEN or tag in HIDDEN_IN_DRAWINGS and in_drawing or "hidden" in attributes
                   or bool(_INVISIBLE.search(attributes.get("style") or "")))
         if tag in VOID:
             if tag in ("br", "hr") and not self.hidden and not hidden:
@@ -107,6 +110,7 @@ class PageText(HTMLParser):
             return
         if tag in CELLS and not self._inside("tr"):
             self.handle_starttag("tr", [])
+        self.places[tag].append(len(self.stack))
         self.stack.append((tag, hidden))
         self.hidden += hidden
         if not self.hidden:
@@ -127,24 +131,20 @@ class PageText(HTMLParser):
         if self.stack and self.stack[-1][0] == "head":
             self._leave()
 
+    def _last(self, tag: str) -> int:
+        """Place of the innermost open element with this tag; -1 without one."""
+        return self.places[tag][-1] if self.places[tag] else -1
+
     def _inside(self, tag: str) -> bool:
-        for open_tag, _ in reversed(self.stack):
-            if open_tag in (tag, "table"):
-                return open_tag == tag
-        return False
+        return self._last(tag) > self._last("table")
 
     def _end_open(self, tags: set[str], bounds) -> None:
-        """Leave the outermost open element of ``tags`` this side of ``bounds``, if any."""
-        last = None
-        for i in range(len(self.stack) - 1, -1, -1):
-            tag = self.stack[i][0]
-            if tag in tags:
-                last = i
-                if len(tags) == 1:
-                    break
-            elif tag in bounds:
-                break
-        while last is not None and len(self.stack) > last:
+        """Leave the outermost open element of ``tags`` this side of ``bounds``,
+        if any; of a single tag the innermost one."""
+        bound = max((self._last(tag) for tag in bounds if tag not in tags), default=-1)
+        found = [self._last(tag) if len(tags) == 1 else self.places[tag][bisect(self.places[tag], bound)]
+                 for tag in tags if self._last(tag) > bound]
+        while found and len(self.stack) > min(found):
             self._leave()
 
     def _enter(self, tag: str, attributes: dict) -> None:
@@ -167,6 +167,7 @@ class PageText(HTMLParser):
 
     def _leave(self) -> None:
         tag, hidden = self.stack.pop()
+        self.places[tag].pop()
         was_hidden = self.hidden
         self.hidden -= hidden
         if was_hidden:

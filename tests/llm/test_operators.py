@@ -346,3 +346,8 @@ def test_toxicity_on_held_out_documents(spark):
     assert any(zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0 for r in got)
     none = toxicity.fit(rows.limit(0), rows.limit(0).select("doc_id", "label"))
     assert rows.limit(3).select(toxicity.score(F.col("text"), none).alias("s")).where("s.score = 0").count() == 3
+
+
+def test_very_deep_pages_end_soon():
+    text = PageText().text("<p>start" + "<div>" * 100_000 + "deep" + "<span><td>" * 50_000 + "end")
+    assert text.split() == ["start", "deep", "end"]
