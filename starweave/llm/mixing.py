@@ -137,16 +137,19 @@ def training_documents(docs: DataFrame, schedules: DataFrame, max_passes: int =
     used in part is cut after that many words. ``n_chars``, if there is such a
     column, follows the text.
     """
-    columns = tuple(docs.columns)
-    used = (mix(docs, schedules, max_passes, carry=columns)
+    # The columns travel as one, apart from those that mixing adds.
+    rows = docs.select("doc_id", "text", "source", F.struct(*[f"`{c}`" for c in docs.columns]).alias("document"))
+    used = (mix(rows, schedules, max_passes, carry=("document",))
             .withColumn("use", F.explode("uses")).orderBy("use.position", "doc_id"))
-    words = F.split(F.ltrim(F.regexp_replace("text", SPACES, " ")), " ")
-    text = F.when(F.col("use.words") == F.col("size"), F.col("text")).otherwise(
+    whole = F.col("document")["text"]
+    words = F.split(F.ltrim(F.regexp_replace(whole, SPACES, " ")), " ")
+    text = F.when(F.col("use.words") == F.col("size"), whole).otherwise(
         F.array_join(F.slice(words, F.lit(1), F.col("use.words").cast("int")), " "))
-    used = used.withColumn("text", text)
-    if "n_chars" in columns:
-        used = used.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return used.select(*columns)
+    new = {"text": F.col("used_text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("used_text").cast(docs.schema["n_chars"].dataType)
+    return used.withColumn("used_text", text).select(
+        *[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def stepped_schedules(docs: DataFrame) -> DataFrame:

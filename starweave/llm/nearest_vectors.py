@@ -58,6 +58,9 @@ def _blob(rows: pd.DataFrame) -> pd.DataFrame:
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k best columns of each row, highest score first, ties to the earlier column."""
     n = scores.shape[1]
+    if scores.size and max(scores.max(), -scores.min()) >= 1 << (62 - COLUMN_BITS):
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        return np.take_along_axis(scores, top, axis=1), ids[top]
     keys = (scores << COLUMN_BITS) | (n - 1 - np.arange(n))
     k = min(k, n)
     top = np.argpartition(keys, n - k, axis=1)[:, n - k:]
@@ -76,8 +79,10 @@ def _tiles(k: int):
                 shard = np.frombuffer(t.vectors).reshape(len(ids), t.width)
                 width = min(t.q_width, t.width)
                 reach = np.abs(queries).max(initial=0) * np.abs(shard).max(initial=0) * width
-                if reach >= 2 ** (62 - COLUMN_BITS):
-                    raise ValueError("vector components are too large for exact scores")
+                if reach >= 2 ** 63:
+                    raise ValueError("a score could pass the range of a long")
+                if reach >= 2 ** 53:  # doubles would round
+                    queries, shard = queries.astype(np.int64), shard.astype(np.int64)
                 scores = (queries[:, :width] @ shard[:, :width].T).astype(np.int64)
                 # One more than asked for, as a query may find itself.
                 best, found = _best(scores, ids, k + 1)
@@ -104,7 +109,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     Returns query_id, rank (from 1), vec_id, score; equal scores go to the
     smaller id, and a query with fewer candidates gets them all. Rows whose
     vector is null take no part; empty inputs give an empty result. Raises if
-    components are so large that a score could pass 2^50.
+    components are so large that a score could pass the range of a long.
     """
     spark = queries.sparkSession
     keep = F.col("vector").isNotNull()

@@ -351,3 +351,24 @@ def test_toxicity_on_held_out_documents(spark):
 def test_very_deep_pages_end_soon():
     text = PageText().text("<p>start" + "<div>" * 100_000 + "deep" + "<span><td>" * 50_000 + "end")
     assert text.split() == ["start", "deep", "end"]
+
+
+def test_training_documents_keep_columns_of_any_name(spark):
+    names = ["size", "uses", "place", "target", "taken", "source_size", "document", "key"]
+    docs = spark.createDataFrame([(i, _text(9), f"s{i % 2}", 45, *names) for i in range(40)],
+                                 ["doc_id", "text", "source", "n_chars", *names])
+    got = mixing.training_documents(docs, mixing.stepped_schedules(docs))
+    assert got.columns == docs.columns
+    assert {tuple(r)[4:] for r in got.collect()} == {tuple(names)}
+
+
+def test_large_vectors_get_exact_scores(spark):
+    big = 2.0 ** 29 + 1
+    vectors = {i: [big + i % 3, big - i % 2, 1.0 + i % 5] for i in range(60)}
+    rows = spark.createDataFrame(list(vectors.items()), "id long, vector array<double>")
+    got = nearest_vectors.top_k(rows.where("id < 3"), rows, k=4)
+    want = []
+    for q in range(3):
+        scores = sorted((-sum(int(a) * int(b) for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:4], 1)]
+    assert sorted(map(tuple, got.collect())) == want
