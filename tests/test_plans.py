@@ -1,12 +1,12 @@
 """Plan properties that keep the jobs fast at scale: filters and column
 selections reach the Parquet scan, nothing is evaluated in Python, no
-cartesian products, aggregations are partial before their shuffle."""
+cartesian products or nested loops, aggregations are partial before their shuffle."""
 
 from __future__ import annotations
 
 import pytest
 
-from starweave.plans import approximate, checks, immigration, music
+from starweave.plans import approximate, arrival_intake, arrival_reports, checks, immigration, listening, music
 
 
 def _plan(df) -> str:
@@ -24,13 +24,20 @@ BATCH = {
     "arrival_code_decode": immigration.arrival_code_decode_job,
     "check_constraints": checks.constraints_job,
     "approx_daily_listeners": approximate.approx_daily_listeners_job,
+    "users_history_dim": listening.users_history_dim_job,
+    "songs_heard_together": listening.songs_heard_together_job,
+    "near_miss_songs": listening.near_miss_songs_job,
+    "peak_listeners_daily": listening.peak_listeners_daily_job,
+    "overstays_by_citizenship": arrival_reports.overstays_by_citizenship_job,
+    "arrivals_temperature_by_month": arrival_reports.arrivals_temperature_by_month_job,
+    "arrivals_quarantine": arrival_intake.arrivals_quarantine_job,
 }
 
 
 @pytest.mark.parametrize("name", sorted(BATCH))
 def test_no_python_and_no_cartesian_product(spark, sf_small, name):
     plan = _plan(BATCH[name](spark, sf_small))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "NestedLoop"):
         assert bad not in plan, f"{name} plans {bad}"
 
 
@@ -68,3 +75,8 @@ def test_month_slice_filter_reaches_the_scan(spark, sf_small):
     from starweave.sources.tables import read_table
     plan = _plan(month_slice(read_table(spark, sf_small, "listen_log"), 2025, 11).select("ts"))
     assert "StringStartsWith(file_name,log_data/2025/11/)" in plan
+
+
+def test_weather_dimension_reads_the_temperatures_once(spark, sf_small):
+    plan = _plan(immigration.weather_dim_job(spark, sf_small))
+    assert plan.count("city_temps.parquet") == 1
