@@ -25,11 +25,11 @@ from starweave.llm.tables import table
 
 WINDOW = 2048
 ID_BYTES = 4
-KNOWN_WORDS = 800_000
-_MARK = "\x01"
+_WORD_END = "</w>"  # closes every token that ends a word
+KNOWN_WORDS = 400_000
 # Letters whose lower case is a letter and doesn't depend on their neighbours (that of İ ends in a
-# mark that joins the signs after it), then signs that start no contraction.
-_LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?%$#&*()|/-]*)")
+# mark that joins the signs after it), then signs that start no contraction; or any other word.
+_LETTERS_THEN_SIGNS = re.compile(r"^(?:([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?%$#&*()|/-]*)|.*)$", re.MULTILINE)
 PIECES = ("doc_id long, start long, length long, token_bytes binary, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -39,57 +39,63 @@ class WordTokens:
 
     The vocabulary ignores case and splits texts at white space and between
     letters and other signs, so a text's ids are those of its words. Words met
-    before are remembered; a new one is looked up in lower case and without
-    the signs after it before it is encoded.
+    lately are remembered. Of a new one, letters and the signs after them are
+    looked up apart; letters are encoded in lower case by the tokenizer's
+    model alone, which spares its slow steps for other text.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.of_letters = Tokenizer(self.tokenizer.model)
+        self.of_letters.pre_tokenizer = Sequence(
+            [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[bytes, bytes] = {}
-        self.mark_ids = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.earlier: dict[bytes, bytes] = {}  # words known before ``known`` was last full
+        self.parts: dict[str, bytes] = {}      # ids of letters and of signs
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     def __call__(self, text: str) -> bytes:
         words = text.encode().split()  # bytes split at ASCII white space only
         new = set(words).difference(self.known)
         if new:
             if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
+                self.known, self.earlier, self.parts = {}, self.known, {}
                 new = set(words)
-            self._learn(new)
+            met = new.intersection(self.earlier)
+            self.known.update((word, self.earlier[word]) for word in met)
+            self._learn(list(new - met))
         return b"".join(map(self.known.__getitem__, words))
 
-    def _learn(self, new: set[bytes]) -> None:
-        parts: dict[bytes, tuple[bytes, bytes]] = {}
-        plain = set()
-        for word in new:
-            split = _LETTERS_THEN_SIGNS.fullmatch(word.decode())
-            if split:
-                parts[word] = split[1].lower().encode(), split[2].encode()
-                plain.update(parts[word])
-            else:
-                plain.add(word)
-        self.known[b""] = b""
-        self._encode([w for w in plain if w not in self.known])
-        for word, (letters, signs) in parts.items():
-            self.known[word] = self.known[letters] + self.known[signs]
-
-    def _encode(self, words: list[bytes]) -> None:
-        """Encode words in one go, told apart by a sign that is a token of its own."""
-        together = [w for w in words if _MARK.encode() not in w]
-        if len(self.mark_ids) == 1 and together:
-            text = f" {_MARK} ".join(w.decode() for w in together)
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            ends = [*np.flatnonzero(ids == self.mark_ids[0]).tolist(), len(ids)]
-            coded, start = ids.tobytes(), 0
-            for word, end in zip(together, ends, strict=True):
-                self.known[word] = coded[start * ID_BYTES:end * ID_BYTES]
-                start = end + 1
-            words = [w for w in words if _MARK.encode() in w]
-        for word in words:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            self.known[word] = np.array(ids, "<u4").tobytes()
+    def _learn(self, words: list[bytes]) -> None:
+        if not words:
+            return
+        split = [(letters.lower(), signs)
+                 for letters, signs in _LETTERS_THEN_SIGNS.findall(b"\n".join(words).decode())]
+        parts = self.parts
+        self._learn_letters(list({letters for letters, _ in split if letters and letters not in parts}))
+        for signs in {signs for _, signs in split}.difference(parts):
+            parts[signs] = self._encode(signs, self.tokenizer).tobytes()
+        for word, (letters, signs) in zip(words, split, strict=True):
+            self.known[word] = (parts[letters] + parts[signs] if letters
+                                else self._encode(word.decode(), self.tokenizer).tobytes())
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of lower-case letters in one go; the last token of each ends a word."""
+        ids = self._encode(" ".join(words), self.of_letters)
+        coded, start = ids.tobytes(), 0
+        for word, end in zip(words, ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist(), strict=True):
+            self.parts[word] = coded[start:end]
+            start = end
+
+    @staticmethod
+    def _encode(text: str, tokenizer) -> np.ndarray:
+        [encoded] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4")
 
 
 @cache
@@ -197,7 +203,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, window: int = WI
     hold a smaller power of two, so no padding is needed. Every token lies in
     exactly one piece. A null text counts as empty and gives its end id alone;
     rows that repeat a doc_id are packed each on its own. The tokenizer file
-    must be readable on the executors and split text at white space; columns
+    must be readable on the executors, split text at white space and have
+    tokens that end a word; columns
     other than doc_id and text are ignored. An empty table gives no rows.
     """
     return docs.select("doc_id", "text").mapInPandas(_pack(tokenizer_path, end_id, window), PIECES)
