@@ -1,21 +1,22 @@
 """Toxicity scores from the nearest labelled examples.
 
 Documents are compared with a bounded set of labelled examples by the cosine
-of their TF-IDF vectors. The terms are those words and word beginnings that
-occur more often in examples of one label than chance allows. Examples lie in
-an inverted index whose blocks carry the largest weight of each term, so that
-blocks which cannot hold a nearer example are skipped; the result is exact.
+of their TF-IDF vectors over every word that the examples have. A word counts
+the more, the further its share of examples with label 1 lies from chance, so
+that everyday words don't decide who is near. Examples lie in an inverted index
+whose blocks carry the largest weight of each word, and blocks that cannot hold
+a nearer example are skipped; the result is exact. Words that many examples
+share are columns of a matrix instead, multiplied for many documents at once.
 The nearest examples vote with their similarity, each standing for as many
 labelled documents as it was drawn from, which calibrates the score.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,131 +26,152 @@ from pyspark.sql import functions as F
 from starweave.llm.tables import kept, table
 
 EXAMPLES_PER_LABEL = 3000
-MAX_TERMS = 1000
-MIN_DEVIATIONS = 7.0   # how far a term's count must lie from chance
-MIN_EXAMPLES = 6       # examples a term must occur in
-STARTS = (4, 5)        # lengths of the word beginnings that are terms
 NEIGHBOURS = 15
 BLOCK = 64
-KNOWN_WORDS = 500_000
+SHARED = 1 / 32      # words in more than this part of the examples are matrix columns
+EVEN_EXAMPLES = 2    # added to a word's examples, so that few of them prove little
+TOGETHER = 256       # documents multiplied at once
 _WORD = re.compile(r"\w+")
 
 
-def _terms_of(word: str) -> list[str]:
-    return [word, *[word[:n] + "*" for n in STARTS if len(word) > n]]
+def _words(text: str | None) -> list[str]:
+    return _WORD.findall((text or "").lower())
 
 
-@dataclass
-class TermFinder:
-    """Finds the chosen terms in a text; remembers which words carry any."""
-
-    places: dict[str, int]
-    seen: dict[str, tuple[int, ...]] = field(default_factory=dict)
-
-    def __call__(self, text: str | None) -> Counter:
-        words = _WORD.findall((text or "").lower())
-        found: Counter = Counter()
-        seen = self.seen
-        for word in set(words).difference(seen):
-            seen[word] = tuple(self.places[t] for t in _terms_of(word) if t in self.places)
-        for word in words:
-            for place in seen[word]:
-                found[place] += 1
-        if len(seen) > KNOWN_WORDS:
-            seen.clear()
-        return found
+def _counted(text: str | None, places: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the known words of a text, and how often each occurs."""
+    found = [(places[w], n) for w, n in Counter(_words(text)).items() if w in places]
+    pairs = np.array(found, np.int32).reshape(-1, 2)
+    return pairs[:, 0], pairs[:, 1]
+
+
+def _within(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the given ranges, and how long each range is."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum()), sizes
 
 
 @dataclass
 class Examples:
     """Labelled examples in an inverted index of blocks with their largest weights."""
 
-    places: dict[str, int]
-    idf: np.ndarray
-    vectors: np.ndarray   # blocks x examples x terms, unit length or zero
-    ceilings: np.ndarray  # blocks x terms
-    labels: np.ndarray    # blocks x examples; -1 where a block is not full
-    weights: np.ndarray   # labelled documents that each example stands for
+    places: dict[str, int]  # of each word
+    weight: np.ndarray      # of each word
+    labels: np.ndarray      # of each example, as all up to ``ids``
+    stands_for: np.ndarray  # labelled documents that the example stands for
     ids: np.ndarray
     neighbours: int
-    base: float           # share of label 1 where no term was found
-
-    def vector(self, found: Counter) -> dict[int, float]:
-        weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in found.items()}
-        length = math.sqrt(sum(w * w for w in weights.values())) or 1.0
-        return {t: w / length for t, w in weights.items()}
-
-    def nearest(self, found: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Similarities and places of the nearest examples, nearest first."""
-        query = self.vector(found)
-        terms, weights = list(query), np.array(list(query.values()))
-        ceilings = self.ceilings[:, terms] @ weights
-        best, where = np.empty(0), np.empty(0, np.int64)
-        for block in np.argsort(-ceilings, kind="stable"):
-            if ceilings[block] <= 0 or len(best) == self.neighbours and ceilings[block] < best[-1]:
-                break
-            near = self.vectors[block][:, terms] @ weights
-            best = np.concatenate([best, near])
-            where = np.concatenate([where, block * BLOCK + np.arange(BLOCK)])
-            first = np.lexsort((where, -best))[:self.neighbours]
-            best, where = best[first], where[first]
-        return best[best > 0], where[best > 0]
-
-    def score(self, found: Counter) -> tuple[float, list[dict]]:
-        """Weighted vote of the nearest examples, and the three nearest as evidence."""
-        if not found:
+    base: float             # score of texts that resemble no example
+
+    def vector(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        weights = (1 + np.log(counts)) * self.weight[places]
+        return weights / (np.sqrt(weights @ weights) or 1.0)
+
+    def index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Index the words (places and weights) of every example."""
+        word = np.concatenate([places for places, _ in vectors])
+        value = np.concatenate([weights for _, weights in vectors]).astype(np.float32)
+        example = np.repeat(np.arange(len(vectors)), [len(places) for places, _ in vectors])
+        shared = np.bincount(word, minlength=len(self.places)) > max(BLOCK, SHARED * len(vectors))
+        self.column = np.where(shared, np.cumsum(shared) - 1, -1)
+        self.blocks = -(-len(vectors) // BLOCK)
+        self.matrix = np.zeros((int(shared.sum()), self.blocks * BLOCK), np.float32)
+        dense = shared[word]
+        self.matrix[self.column[word[dense]], example[dense]] = value[dense]
+        word, value, example = word[~dense], value[~dense], example[~dense]
+        order = np.lexsort((example, word))
+        word, self.value, self.example = word[order], value[order], example[order]
+        part = word.astype(np.int64) * self.blocks + self.example // BLOCK  # one word in one block
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        self.part_start = np.append(first, len(part))
+        self.part_block = part[first] % self.blocks
+        self.part_most = np.maximum.reduceat(self.value, first) if len(first) else self.value
+        self.word_start = np.searchsorted(part[first] // self.blocks, np.arange(len(self.places) + 1))
+
+    def nearest(self, places: np.ndarray, weights: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """The nearest examples, nearest first; completes their similarities in ``near``,
+        which holds the share of the matrix columns."""
+        rare = self.column[places] < 0
+        places, weights = places[rare], weights[rare]
+        parts, sizes = _within(self.word_start[places], self.word_start[places + 1])
+        weights = np.repeat(weights, sizes)
+        blocks = self.part_block[parts]
+        ceilings = near.reshape(-1, BLOCK).max(axis=1) + np.bincount(
+            blocks, weights * self.part_most[parts], self.blocks)
+        k = min(self.neighbours, len(near))
+        able = ceilings >= np.partition(near, -k)[-k] - 1e-6
+        parts, weights = parts[able[blocks]], weights[able[blocks]]
+        entries, sizes = _within(self.part_start[parts], self.part_start[parts + 1])
+        near += np.bincount(self.example[entries], np.repeat(weights, sizes) * self.value[entries], len(near))
+        where = np.flatnonzero(np.repeat(able, BLOCK) & (near > 0))
+        if len(where) > k:
+            where = where[near[where] >= np.partition(near[where], -k)[-k]]
+        return where[np.lexsort((where, -near[where]))][:k]
+
+    def score(self, texts: list[str | None]) -> list[tuple[float, list[dict]]]:
+        """Weighted vote of the nearest examples of each text, and the three nearest as evidence."""
+        if not self.places:
+            return [(self.base, [])] * len(texts)
+        queries = []
+        columns = np.zeros((len(texts), len(self.matrix)), np.float32)
+        for row, text in enumerate(texts):
+            places, counts = _counted(text, self.places)
+            weights = self.vector(places, counts)
+            queries.append((places, weights))
+            shared = self.column[places] >= 0
+            columns[row, self.column[places[shared]]] = weights[shared]
+        return [self._vote(*query, near) for query, near in
+                zip(queries, (columns @ self.matrix).astype(np.float64))]
+
+    def _vote(self, places: np.ndarray, weights: np.ndarray, near: np.ndarray) -> tuple[float, list[dict]]:
+        where = self.nearest(places, weights, near) if len(places) else []
+        if not len(where):
             return self.base, []
-        near, where = self.nearest(found)
-        if not len(near):
-            return self.base, []
-        votes = near * self.weights.ravel()[where]
-        labels = self.labels.ravel()[where]
-        evidence = [{"doc_id": int(self.ids.ravel()[w]), "similarity": float(min(1.0, s)), "label": int(y)}
-                    for s, w, y in zip(near[:3], where, labels)]
+        votes, labels = near[where] * self.stands_for[where], self.labels[where]
+        evidence = [{"doc_id": int(self.ids[w]), "similarity": float(min(1.0, near[w])), "label": int(self.labels[w])}
+                    for w in where[:3]]
         return float(min(1.0, (votes @ labels) / votes.sum())), evidence
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many examples of each label each term occurs."""
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many examples of each label each word occurs."""
     counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):
-            words = set(_WORD.findall((text or "").lower()))
-            counts[label].update({t for w in words for t in _terms_of(w)})
-    for label, terms in counts.items():
-        yield pd.DataFrame({"term": np.array(list(terms), object), "label": label, "n": list(terms.values())})
+            counts[label].update(set(_words(text)))
+    for label, words in counts.items():
+        yield pd.DataFrame({"word": np.array(list(words), object), "label": label, "n": list(words.values())})
 
 
 def _count_documents(places: dict[str, int]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find, counts = TermFinder(places), Counter()
+        counts = np.zeros(len(places), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                counts.update(find(text).keys())
-        yield pd.DataFrame({"place": list(counts), "n": list(counts.values())})
+                counts[_counted(text, places)[0]] += 1
+        found = np.flatnonzero(counts)
+        yield pd.DataFrame({"place": found, "n": counts[found]})
     return run
 
 
-def _choose_terms(examples: DataFrame, sizes: dict[int, int], max_terms: int) -> list[str]:
-    """Terms whose counts in the two labels differ most, in deviations from chance."""
-    counts = (examples.mapInPandas(_count_terms, "term string, label int, n long")
-              .groupBy("term").agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("ones"),
-                                   F.sum("n").alias("all")))
-    share = sizes[1] / (sizes[0] + sizes[1])
-    off = F.abs(F.col("ones") - F.col("all") * share) / F.sqrt(F.col("all") * share * (1 - share))
-    rows = (counts.where((F.col("all") >= MIN_EXAMPLES) & (off >= MIN_DEVIATIONS))
-            .orderBy(off.desc(), "term").limit(max_terms).collect())
-    return [r["term"] for r in rows]
+def _count_in_examples(places: dict[str, int]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [_counted(text, places) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
+                                "places": [p.tobytes() for p, _ in found], "counts": [n.tobytes() for _, n in found]})
+    return run
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL,
-        max_terms: int = MAX_TERMS, neighbours: int = NEIGHBOURS) -> Examples:
-    """Index up to ``per_label`` examples of each label (0 and 1).
+        neighbours: int = NEIGHBOURS) -> Examples:
+    """Index up to ``per_label`` examples of each label (0 and 1), with all their words.
 
     ``labels`` has doc_id and label; other labels are left out. Examples are
-    drawn by a hash of their id. How often terms occur is counted over all of
-    ``docs``. With no example of one of the labels every score is the share of
-    label 1 among the labelled (0 if there are none).
+    drawn by a hash of their id. In how many documents a word occurs is counted
+    over all of ``docs``. With no example of one of the labels every score is
+    the share of label 1 among the labelled (0 if there are none).
     """
     labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
     totals = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
@@ -160,63 +182,50 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL,
     examples = kept(docs.select("doc_id", "text").join(drawn, "doc_id"))
     sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     share = total[1] / max(1, sum(total.values()))
-    terms = _choose_terms(examples, sizes, max_terms) if len(sizes) == 2 else []
-    if not terms:
-        return Examples({}, *[np.empty(0)] * 6, neighbours, share)
-    places = {t: i for i, t in enumerate(terms)}
+    nothing = Examples({}, *[np.empty(0)] * 4, neighbours, share)
+    if len(sizes) < 2:
+        return nothing
+    words = (examples.mapInPandas(_count_words, "word string, label int, n long").groupBy("word")
+             .agg(F.sum(F.col("n") * F.col("label")).alias("ones"), F.sum("n").alias("all"))
+             .orderBy("word").toArrow())
+    if not words.num_rows:
+        return nothing
+    places = {word: place for place, word in enumerate(words["word"].to_pylist())}
     counted = (docs.select("text").mapInPandas(_count_documents(places), "place int, n long")
-               .groupBy("place").agg(F.sum("n").alias("n")).collect())
-    frequency = np.ones(len(terms))
-    for r in counted:
-        frequency[r["place"]] = r["n"]
-    idf = np.log1p(docs.count() / frequency)
-    return _index(examples, places, idf, {y: total[y] / sizes[y] for y in sizes}, neighbours)
-
-
-def _index(examples: DataFrame, places: dict[str, int], idf: np.ndarray,
-           stands_for: dict[int, float], neighbours: int) -> Examples:
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find = TermFinder(places)
-        for batch in batches:
-            hits = [find(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
-                                "terms": [list(h) for h in hits], "n": [list(h.values()) for h in hits]})
-    rows = (examples.mapInPandas(found, "doc_id long, label int, terms array<int>, n array<int>")
-            .toPandas().sort_values("doc_id"))
-    model = Examples(places, idf, *[np.empty(0)] * 5, neighbours, 0.0)
-    bare = rows["terms"].map(len) == 0
-    weight = rows["label"].map(stands_for)
+               .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
+    documents = np.ones(len(places))
+    documents[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    ones, every = words["ones"].to_numpy(), words["all"].to_numpy()
+    chance = sizes[1] / (sizes[0] + sizes[1])
+    off_chance = np.abs(ones - every * chance) / np.sqrt((every + EVEN_EXAMPLES) * chance * (1 - chance))
+    weight = np.log1p(docs.count() / documents) * off_chance
+
+    rows = (examples.mapInPandas(_count_in_examples(places), "doc_id long, label int, places binary, counts binary")
+            .toArrow().to_pandas().sort_values(["doc_id", "label"]))
+    stands_for = rows["label"].map({y: total[y] / sizes[y] for y in sizes})
+    bare = rows["places"].map(len) == 0
     if bare.any():
-        model.base = float((weight * rows["label"])[bare].sum() / weight[bare].sum())
-    rows, weight = rows[~bare], weight[~bare]
-    # Examples with the same leading term share blocks, which keeps ceilings low.
-    vectors = [model.vector(Counter(dict(zip(t, n)))) for t, n in zip(rows["terms"], rows["n"])]
-    order = sorted(range(len(rows)), key=lambda i: max(vectors[i], key=vectors[i].get))
-    blocks = -(-len(rows) // BLOCK)
-    full = np.zeros((blocks * BLOCK, len(places)), np.float32)
-    for row, i in enumerate(order):
-        for term, w in vectors[i].items():
-            full[row, term] = w
-    fill = lambda values, empty: np.concatenate(
-        [np.asarray(values)[order], np.full(blocks * BLOCK - len(rows), empty)]).reshape(blocks, BLOCK)
-    model.vectors = full.reshape(blocks, BLOCK, len(places))
-    model.ceilings = model.vectors.max(axis=1)
-    model.labels, model.weights = fill(rows["label"], -1), fill(weight, 0.0)
-    model.ids = fill(rows["doc_id"], -1)
+        share = float((stands_for * rows["label"])[bare].sum() / stands_for[bare].sum())
+    rows, stands_for = rows[~bare], stands_for[~bare]
+    model = Examples(places, weight, rows["label"].to_numpy(), stands_for.to_numpy(), rows["doc_id"].to_numpy(),
+                     neighbours, share)
+    found = [(np.frombuffer(p, np.int32), np.frombuffer(n, np.int32)) for p, n in zip(rows["places"], rows["counts"])]
+    model.index([(p, model.vector(p, n)) for p, n in found])
     return model
 
 
 def score(text: Column, examples: Examples) -> Column:
     """Score of each text, 0 to 1, with the nearest examples as evidence.
 
-    Null and empty texts, and texts without any chosen term, get the share of
-    label 1 among such examples.
+    Texts without any word of the examples, null and empty ones included, get
+    the share of label 1 among empty examples, or among all labelled documents
+    if no example is empty.
     """
     @F.pandas_udf("score double, evidence array<struct<doc_id:long,similarity:double,label:int>>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        find = TermFinder(examples.places)
         for batch in batches:
-            rows = [examples.score(find(t)) for t in batch]
+            rows = [row for start in range(0, len(batch), TOGETHER)
+                    for row in examples.score(list(batch[start:start + TOGETHER]))]
             yield pd.DataFrame({"score": [r[0] for r in rows], "evidence": [r[1] for r in rows]})
     return scored(text)
 

@@ -372,3 +372,23 @@ def test_large_vectors_get_exact_scores(spark):
         scores = sorted((-sum(int(a) * int(b) for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:4], 1)]
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_nearest_examples_equal_brute_force_and_rare_insults_count(spark):
+    """Each insult occurs in three examples only; the words around them are everyday ones."""
+    insults = [f"insult{i}" for i in range(40)]
+    texts = [(i, f"{_text(30)} {insults[i // 4 % 40] if i % 4 == 0 else _text(1)} {_text(30)}", int(i % 4 == 0))
+             for i in range(640)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, label int")
+    examples = toxicity.fit(rows, rows.where("doc_id < 480").select("doc_id", "label"), neighbours=3)
+    assert len(examples.ids) == 480
+    vectors = np.zeros((640, len(examples.places)))
+    for i, text, _ in texts:
+        places, counts = toxicity._counted(text, examples.places)
+        vectors[i, places] = examples.vector(places, counts)
+    got = rows.where("doc_id >= 480").select("doc_id", "label", toxicity.score(F.col("text"), examples).alias("s")).collect()
+    for r in got:
+        near = vectors[:480] @ vectors[r["doc_id"]]
+        assert [e["similarity"] for e in r["s"]["evidence"]] == pytest.approx(sorted(near, reverse=True)[:3], abs=1e-5)
+        assert [near[e["doc_id"]] for e in r["s"]["evidence"]] == pytest.approx(sorted(near, reverse=True)[:3], abs=1e-5)
+    assert all((r["s"]["score"] >= 0.5) == bool(r["label"]) for r in got)
