@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -27,22 +28,35 @@ from starweave.llm.tables import kept, table
 
 EXAMPLES_PER_LABEL = 3000
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 512
 SHARED = 1 / 32      # words in more than this part of the examples are matrix columns
 EVEN_EXAMPLES = 2    # added to a word's examples, so that few of them prove little
 TOGETHER = 256       # documents multiplied at once
-_WORD = re.compile(r"\w+")
+# What parts words: signs of other scripts and typographic ones, then all ASCII signs.
+_SIGNS = re.compile("[\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\uff00-\uff0f]+")
+_ASCII_SIGNS = bytes(c for c in range(128) if not (chr(c).isalnum() or chr(c) == "_"))
+_TO_SPACES = bytes.maketrans(_ASCII_SIGNS, b" " * len(_ASCII_SIGNS))
 
 
-def _words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+def _words(text: str | None) -> list[bytes]:
+    """Lower-case words in UTF-8."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _SIGNS.sub(" ", text)
+    return text.encode().translate(_TO_SPACES).split()
 
 
-def _counted(text: str | None, places: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def _places(text: str | None, places: dict[bytes, int]) -> np.ndarray:
+    """The place of each word of a text; -1 for unknown words."""
+    words = _words(text)
+    return np.fromiter(map(places.get, words, repeat(-1)), np.int32, len(words))
+
+
+def _counted(text: str | None, places: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Places of the known words of a text, and how often each occurs."""
-    found = [(places[w], n) for w, n in Counter(_words(text)).items() if w in places]
-    pairs = np.array(found, np.int32).reshape(-1, 2)
-    return pairs[:, 0], pairs[:, 1]
+    found, counts = np.unique(_places(text, places), return_counts=True)
+    known = int(len(found) > 0 and found[0] < 0)
+    return found[known:], counts[known:].astype(np.int32)
 
 
 def _within(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +70,7 @@ def _within(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class Examples:
     """Labelled examples in an inverted index of blocks with their largest weights."""
 
-    places: dict[str, int]  # of each word
+    places: dict[bytes, int]  # of each word
     weight: np.ndarray      # of each word
     labels: np.ndarray      # of each example, as all up to ``ids``
     stands_for: np.ndarray  # labelled documents that the example stands for
@@ -73,7 +87,7 @@ class Examples:
         word = np.concatenate([places for places, _ in vectors])
         value = np.concatenate([weights for _, weights in vectors]).astype(np.float32)
         example = np.repeat(np.arange(len(vectors)), [len(places) for places, _ in vectors])
-        shared = np.bincount(word, minlength=len(self.places)) > max(BLOCK, SHARED * len(vectors))
+        shared = np.bincount(word, minlength=len(self.places)) > SHARED * len(vectors)
         self.column = np.where(shared, np.cumsum(shared) - 1, -1)
         self.blocks = -(-len(vectors) // BLOCK)
         self.matrix = np.zeros((int(shared.sum()), self.blocks * BLOCK), np.float32)
@@ -144,18 +158,18 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": np.array(list(words), object), "label": label, "n": list(words.values())})
 
 
-def _count_documents(places: dict[str, int]):
+def _count_documents(places: dict[bytes, int]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(len(places), np.int64)
+        counts = np.zeros(len(places) + 1, np.int64)  # the last one for unknown words
         for batch in batches:
             for text in batch["text"]:
-                counts[_counted(text, places)[0]] += 1
-        found = np.flatnonzero(counts)
+                counts[_places(text, places)] += 1  # once for each different word
+        found = np.flatnonzero(counts[:-1])
         yield pd.DataFrame({"place": found, "n": counts[found]})
     return run
 
 
-def _count_in_examples(places: dict[str, int]):
+def _count_in_examples(places: dict[bytes, int]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [_counted(text, places) for text in batch["text"]]
@@ -185,7 +199,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL,
     nothing = Examples({}, *[np.empty(0)] * 4, neighbours, share)
     if len(sizes) < 2:
         return nothing
-    words = (examples.mapInPandas(_count_words, "word string, label int, n long").groupBy("word")
+    words = (examples.mapInPandas(_count_words, "word binary, label int, n long").groupBy("word")
              .agg(F.sum(F.col("n") * F.col("label")).alias("ones"), F.sum("n").alias("all"))
              .orderBy("word").toArrow())
     if not words.num_rows:
