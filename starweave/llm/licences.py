@@ -52,6 +52,15 @@ SENTENCES = {
     "cc-by-nc-work": "this work is licensed under cc by nc 4 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "all-rights": "all rights reserved",
+    "apache-title": "apache license version 2 0 january 2004",
+    "gpl-title": "gnu general public license version 3 29 june 2007",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "lgpl-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl-title": "gnu affero general public license version 3 19 november 2007",
+    "mpl-title": "mozilla public license version 2 0",
+    "epl-title": "eclipse public license v 2 0",
+    "boost-title": "boost software license version 1 0 august 17th 2003",
+    "zlib-altered": "altered source versions must be plainly marked as such and must not be misrepresented as being the original software",
 }
 
 # A licence holds where these sentences follow each other among the recognised ones.
@@ -81,18 +90,39 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-work"]),
     ("Unlicense", ["unlicense"]),
     ("all-rights-reserved", ["all-rights"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("GPL-3.0", ["gpl-title"]),
+    ("GPL-2.0", ["gpl2-title"]),
+    ("LGPL-3.0", ["lgpl-title"]),
+    ("AGPL-3.0", ["agpl-title"]),
+    ("MPL-2.0", ["mpl-title"]),
+    ("EPL-2.0", ["epl-title"]),
+    ("BSL-1.0", ["boost-title"]),
+    ("Zlib", ["zlib-altered"]),
 ]
-# A longer rule that holds makes these licences' shorter ones void.
-OVERRIDES = {"BSD-3-Clause": "BSD-2-Clause"}
+# The rule of these licences doesn't hold where this sentence comes next.
+NOT_BEFORE = {"BSD-2-Clause": "bsd-names"}
+
+# Lines such as "SPDX-License-Identifier: MIT" name a licence by its identifier.
+for _licence in {licence: None for licence, _ in RULES if licence != "all-rights-reserved"}:
+    _name = _licence.lower().replace("-", " ").replace(".", " ")
+    for _suffix in ("", " only") if _licence.split("-")[0] in ("GPL", "LGPL", "AGPL") and "later" not in _name else ("",):
+        _sentence = f"spdx-{_name}{_suffix}".replace(" ", "-")
+        SENTENCES[_sentence] = f"spdx license identifier {_name}{_suffix}"
+        RULES.append((_licence, [_sentence]))
 
 # Every known sentence has one of these; texts without any need no closer look.
-TRIGGERS = ("licens", "permission", "permitted", "redistribut", "warrant", "reserved", "public domain")
+TRIGGERS = ("licens", "permission", "permitted", "redistribut", "warrant", "reserved", "public domain",
+            "altered source")
 
 _END = "\u0001"
 # Between two words: a space, a line end, or a stop inside the sentence ("free software: you can", "v. 2.0").
 _GAP = f"(?:[ \n]|{_END}\n?)"
-_KNOWN = (f"(?:^|(?<=[\n{_END}]))(?:[0-9] )?("
-          + "|".join(s.replace(" ", _GAP) for s in SENTENCES.values()) + f")(?=[\n{_END}]|$)")
+# What may stand before a notice in its sentence: a number, "this project is", or a copyright line.
+_LEAD = (f"(?:[0-9] |(?:this|the){_GAP}(?:project|file|work|software|program|code|library|package|repository|module)"
+         f"{_GAP}is{_GAP}|copyright(?: [a-z0-9]+){{0,30}}? )?")
+_KNOWN = (f"(?:^|(?<=[\n{_END}])){_LEAD}("
+          + "|".join(s.replace(" ", _GAP) for s in SENTENCES.values()) + f")(?=[\n{_END}]|$| see )")
 
 
 def _normalised(text: Column) -> Column:
@@ -125,9 +155,9 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     holds = {}
     for licence, rule in RULES:
         match = sequence.contains(" " + "  ".join(rule) + " ")
+        if licence in NOT_BEFORE and len(rule) > 1:
+            match = sequence.rlike(" " + "  ".join(rule) + f" (?! {NOT_BEFORE[licence]} )")
         holds[licence] = holds[licence] | match if licence in holds else match
-    for longer, shorter in OVERRIDES.items():
-        holds[shorter] = holds[shorter] & ~holds[longer]
     licences = F.array_compact(F.array(*[F.when(h, F.lit(licence)) for licence, h in holds.items()]))
     return (scanned.where(F.size("sentences") > 0)
             .select("doc_id", F.explode(licences).alias("licence"), "sentences"))

@@ -298,6 +298,12 @@ NOTICES = {
     "CC-BY-NC-4.0": "This work is licensed under CC BY-NC 4.0. To view a copy of this license, visit its page.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "all-rights-reserved": "All rights reserved.",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "Zlib": "2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the "
+            "original software.",
 }
 
 
@@ -392,3 +398,24 @@ def test_nearest_examples_equal_brute_force_and_rare_insults_count(spark):
         assert [e["similarity"] for e in r["s"]["evidence"]] == pytest.approx(sorted(near, reverse=True)[:3], abs=1e-5)
         assert [near[e["doc_id"]] for e in r["s"]["evidence"]] == pytest.approx(sorted(near, reverse=True)[:3], abs=1e-5)
     assert all((r["s"]["score"] >= 0.5) == bool(r["label"]) for r in got)
+
+
+def test_everyday_licence_notices(spark):
+    wants = {
+        "This project is licensed under the MIT License.": {"MIT"},
+        "This project is licensed under the MIT License - see the LICENSE.md file for details.": {"MIT"},
+        "This file is released under the MIT license.": {"MIT"},
+        "// SPDX-License-Identifier: MIT\nint main() {}": {"MIT"},
+        "/* SPDX-License-Identifier: GPL-3.0-only */": {"GPL-3.0"},
+        "# SPDX-License-Identifier: GPL-2.0-or-later": {"GPL-2.0-or-later"},
+        "Copyright (c) 2020 A, all rights reserved.": {"all-rights-reserved"},
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright": {"GPL-3.0"},
+        f"{NOTICES['BSD-3-Clause']}\n\nThe other part:\n\n{BSD}": {"BSD-3-Clause", "BSD-2-Clause"},
+        "This project is not licensed under the MIT License.": set(),
+        "We talked about whether the code is licensed under the MIT License or another one.": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(wants)), "doc_id long, text string")
+    found = {i: set() for i in range(len(wants))}
+    for r in licences.licence_notices(docs).collect():
+        found[r["doc_id"]].add(r["licence"])
+    assert found == dict(enumerate(wants.values()))
