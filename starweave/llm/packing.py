@@ -66,7 +66,7 @@ class WordTokens:
             if len(self.known) > KNOWN_WORDS:
                 self.known, self.earlier, self.parts = {}, self.known, {}
                 new = set(words)
-            met = new.intersection(self.earlier)
+            met = {word for word in new if word in self.earlier}
             self.known.update((word, self.earlier[word]) for word in met)
             self._learn(list(new - met))
         return b"".join(map(self.known.__getitem__, words))

@@ -8,6 +8,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from starweave.llm import packing
 from starweave.llm.packing import WordTokens
 
 rng = random.Random(13)
@@ -21,3 +22,12 @@ def test_ids_equal_the_tokenizers():
     for text in texts:
         ids = whole.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(by_word(text), "<u4").tolist() == ids, ascii(text)
+
+
+def test_words_are_right_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 20)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, by_word = Tokenizer.from_file(path), WordTokens(path)
+    for _ in range(500):
+        text = " ".join("".join(rng.choices("abAB.,'1", k=rng.randrange(1, 4))) for _ in range(12))
+        assert np.frombuffer(by_word(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
