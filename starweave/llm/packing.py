@@ -26,7 +26,7 @@ from starweave.llm.tables import table
 WINDOW = 2048
 ID_BYTES = 4
 _WORD_END = "</w>"  # closes every token that ends a word
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 500_000
 # Letters whose lower case is a letter and doesn't depend on their neighbours (that of İ ends in a
 # mark that joins the signs after it), then signs that start no contraction; or any other word.
 _LETTERS_THEN_SIGNS = re.compile(r"^(?:([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?%$#&*()|/-]*)|.*)$", re.MULTILINE)
@@ -64,7 +64,9 @@ class WordTokens:
         new = set(words).difference(self.known)
         if new:
             if len(self.known) > KNOWN_WORDS:
-                self.known, self.earlier, self.parts = {}, self.known, {}
+                self.known, self.earlier = {}, self.known
+                if len(self.parts) > KNOWN_WORDS:
+                    self.parts = {}
                 new = set(words)
             met = {word for word in new if word in self.earlier}
             self.known.update((word, self.earlier[word]) for word in met)
