@@ -1,8 +1,8 @@
 """Exact top-k search by tiled matrix products.
 
-Vectors are packed into shards and query blocks of bounded size. Each task
-multiplies one query block with one shard, keeps the k best of every query in
-that tile, and the lists of a block are merged in a tree of bounded fan-in.
+Vectors are packed into shards and query blocks of bounded size. Each group
+multiplies some query blocks with some shards, keeps the k best of every query,
+and the lists of a query are merged in a tree of bounded fan-in.
 Components are whole numbers, so scores are exact.
 """
 
@@ -20,6 +20,9 @@ from starweave.llm.tables import table
 SHARD_ROWS = 4096
 BLOCK_ROWS = 1024
 FAN_IN = 16
+LANES_PER_CORE = 3
+LANE_SHARDS = 16
+ROW_BLOCKS = 64
 COLUMN_BITS = 12  # a column's place within a shard
 _BLOB = "part long, ids binary, vectors binary, width int"
 
@@ -69,30 +72,6 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(scores, top, axis=1), ids[top]
 
 
-def _tiles(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for t in batch.itertuples():
-                query_ids = np.frombuffer(t.q_ids, np.int64)
-                ids = np.frombuffer(t.ids, np.int64)
-                queries = np.frombuffer(t.q_vectors).reshape(len(query_ids), t.q_width)
-                shard = np.frombuffer(t.vectors).reshape(len(ids), t.width)
-                width = min(t.q_width, t.width)
-                reach = np.abs(queries).max(initial=0) * np.abs(shard).max(initial=0) * width
-                if reach >= 2 ** 63:
-                    raise ValueError("a score could pass the range of a long")
-                if reach >= 2 ** 53:  # doubles would round
-                    queries, shard = queries.astype(np.int64), shard.astype(np.int64)
-                scores = (queries[:, :width] @ shard[:, :width].T).astype(np.int64)
-                # One more than asked for, as a query may find itself.
-                best, found = _best(scores, ids, k + 1)
-                yield pd.DataFrame({
-                    "query_id": np.repeat(query_ids, best.shape[1]),
-                    "vec_id": found.ravel(), "score": best.ravel(), "tile": t.part,
-                }).query("query_id != vec_id")
-    return run
-
-
 def _merge(k: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
@@ -101,6 +80,40 @@ def _merge(k: int):
     return run
 
 
+def _tile(block, shard, k: int) -> pd.DataFrame:
+    """The k best of each query among one shard, and one more, as a query may find itself."""
+    query_ids, ids = np.frombuffer(block.ids, np.int64), np.frombuffer(shard.ids, np.int64)
+    queries = np.frombuffer(block.vectors).reshape(len(query_ids), block.width)
+    vectors = np.frombuffer(shard.vectors).reshape(len(ids), shard.width)
+    width = min(block.width, shard.width)
+    reach = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * width
+    if reach >= 2 ** 63:
+        raise ValueError("a score could pass the range of a long")
+    if reach >= 2 ** 53:  # doubles would round
+        queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
+    scores = (queries[:, :width] @ vectors[:, :width].T).astype(np.int64)
+    best, found = _best(scores, ids, k + 1)
+    return pd.DataFrame({"query_id": np.repeat(query_ids, best.shape[1]), "vec_id": found.ravel(),
+                         "score": best.ravel()}).query("query_id != vec_id")
+
+
+def _lane(k: int):
+    """Compares every block of queries with every shard that met it."""
+    merge = _merge(k)
+
+    def run(key: tuple, shards: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        lists = [merge(pd.concat([_tile(block, shard, k) for shard in shards.itertuples()]))
+                 for block in blocks.itertuples() if len(shards)]
+        found = pd.concat(lists) if lists else pd.DataFrame(columns=["query_id", "vec_id", "score", "rank"])
+        return found.assign(tile=key[0])
+    return run
+
+
+def _each(n: int) -> Column:
+    """One copy of a row for each number below ``n``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """Each query's ``k`` candidates of highest inner product.
 
@@ -111,29 +124,32 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     vector is null take no part; empty inputs give an empty result. Raises if
     components are so large that a score could pass the range of a long.
     """
-    spark = queries.sparkSession
     keep = F.col("vector").isNotNull()
+    n_shards = -(-candidates.count() // SHARD_ROWS)
+    n_blocks = max(1, -(-queries.where(keep).count() // BLOCK_ROWS))
     shards = (candidates.select("id", "vector").where(keep)
               .mapInPandas(_pack(SHARD_ROWS), _BLOB))
-    n_blocks = max(1, -(-queries.where(keep).count() // BLOCK_ROWS))
     blocks = (queries.select("id", "vector").where(keep)
               .repartition(n_blocks, F.xxhash64("id"))
-              .mapInPandas(_pack(BLOCK_ROWS), _BLOB)
-              .select(*[F.col(c).alias(f"q_{c}") for c in ("part", "ids", "vectors", "width")]))
-    # Every shard meets every block: shards are dealt to lanes, and each lane
-    # gets its own copy of the blocks, which are the small side.
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (shards.withColumn("lane", F.pmod(F.xxhash64("part"), F.lit(lanes)))
-             .join(blocks.withColumn("lane", F.explode(F.sequence(
-                 F.lit(0).cast("long"), F.lit(lanes - 1).cast("long")))), "lane"))
-    schema = "query_id long, vec_id long, score long, tile long"
-    lists = pairs.mapInPandas(_tiles(k), schema)
+              .mapInPandas(_pack(BLOCK_ROWS), _BLOB))
+    # Every shard meets every block: shards are dealt to lanes and blocks to
+    # rows, and each crossing gets a copy of both. A few lanes for each core keep
+    # the copies of the queries, the small side, in proportion to them; more
+    # lanes and rows come only where a crossing would outgrow a task's memory.
+    lanes = max(LANES_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism, -(-n_shards // LANE_SHARDS))
+    rows = -(-n_blocks // ROW_BLOCKS)
+    crossings = (shards.withColumn("lane", F.pmod(F.xxhash64("part"), F.lit(lanes))).withColumn("row", _each(rows))
+                 .groupBy("lane", "row")
+                 .cogroup(blocks.withColumn("row", F.pmod(F.xxhash64("part"), F.lit(rows)))
+                          .withColumn("lane", _each(lanes)).groupBy("lane", "row")))
+    schema = "query_id long, vec_id long, score long, tile long, rank int"
+    lists = crossings.applyInPandas(_lane(k), schema)
     groups = lanes
     while True:
         groups = -(-groups // FAN_IN) if groups > FAN_IN else 1
         key = F.pmod(F.xxhash64("tile"), F.lit(groups)).alias("node")
         lists = (lists.groupBy((F.xxhash64("query_id") % 64).alias("some"), key)
-                 .applyInPandas(_merge(k), schema + ", rank int"))
+                 .applyInPandas(_merge(k), schema))
         if groups == 1:
             break
     return lists.select("query_id", "rank", "vec_id", "score")

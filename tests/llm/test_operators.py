@@ -210,6 +210,15 @@ def test_nearest_vectors(spark):
     assert nearest_vectors.top_k(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    """Each lane gets a copy of all queries; together they would fill the driver's memory."""
+    rows = spark.range(500).select("id", F.array(F.col("id").cast("double")).alias("vector"))
+    found = nearest_vectors.top_k(rows.where("id % 50 = 0"), rows)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 50
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_alike_keep_the_first(spark, nothing):
     words = sorted(set(WORDS))[:40]
     line, changed = " ".join(words), " ".join([*words[:20], "changed", *words[21:]])
