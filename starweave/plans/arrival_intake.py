@@ -19,6 +19,7 @@ from starweave.sources.code_lists import label_code_lists, port_code_list
 from starweave.sources.tables import read_parquet, read_table
 
 REASONS = ("port", "citizenship", "arrival", "departure", "copy")
+HASH_SLOTS = 1 << 20
 
 
 # Files --------------------------------------------------------------------------
@@ -60,18 +61,36 @@ def land_files(spark: SparkSession, folder: str, target: str, expected: T.Struct
 
 # Records --------------------------------------------------------------------------
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """The different rows of ``rows``, each with the number of its ``_copies``.
+
+    Few rows share their hash with another one, and only those are grouped by all
+    columns; the others are single and stay where they are. The shared hashes are
+    marked in at most ``HASH_SLOTS`` words of 64 bits, whatever the number of rows.
+    A row that hits the mark of another hash is merely grouped as well.
+    """
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    count, bit = F.count(F.lit(1)).alias("_copies"), F.expr("cast(_hash & 63 as int)")
+    slot = F.pmod(F.shiftright("_hash", 6), F.lit(HASH_SLOTS)).alias("_slot")
+    hashed = rows.select(*columns, F.xxhash64(*columns).alias("_hash"))
+    shared = (hashed.groupBy("_hash").agg(count).where("_copies > 1")
+              .groupBy(slot).agg(F.bit_or(F.expr("shiftleft(1L, cast(_hash & 63 as int))")).alias("_bits")))
+    marked = (hashed.withColumn("_slot", slot).join(F.broadcast(shared), "_slot", "left")
+              .withColumn("_shared", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))))
+    single = marked.where(~F.col("_shared")).select(*columns, F.lit(1).cast("long").alias("_copies"))
+    return single.unionAll(marked.where("_shared").groupBy(*columns).agg(count))
+
+
 def with_reasons(arrivals: DataFrame, ports: DataFrame, codes: DataFrame) -> DataFrame:
     """Arrivals with ``reasons``: what speaks against each, in the order of ``REASONS``, or ''.
 
-    Of equal records all but one are copies. They are counted by grouping, which
-    shrinks a record that repeats very often before the shuffle, and then laid
+    Of equal records all but one are copies. They are counted first and then laid
     out again.
     """
     columns = [F.col(f"`{c}`") for c in arrivals.columns]
     listed = bounded_broadcast(ports.select(F.col("code").alias("_port")).distinct())
     countries = codes.where("format = 'i94cntyl' AND is_valid").select(F.col("code").alias("_country")).distinct()
-    once = arrivals.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    known = (once.join(listed, F.col("i94port") == F.col("_port"), "left")
+    known = (with_copies(arrivals).join(listed, F.col("i94port") == F.col("_port"), "left")
              .join(bounded_broadcast(countries), code_text("i94cit") == F.col("_country"), "left"))
     came, left = F.col("arrdate"), F.col("depdate")
     against = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starweave.plans.arrival_intake import land_files, quarantine_arrivals
+from starweave.plans.arrival_intake import land_files, quarantine_arrivals, with_copies
 from starweave.schemas import ARRIVALS
 from starweave.sources.tables import read_parquet, read_table
 from tests.compare import normalise
@@ -31,3 +31,18 @@ def test_every_record_goes_to_one_table(spark, odd_dir, scratch):
     assert accepted.count() == accepted.distinct().count() > 0
     assert normalise(accepted.union(held.drop("reasons")).collect()) == normalise(arrivals.collect())
     assert {"port", "citizenship", "copy"} <= {r["reasons"] for r in held.select("reasons").distinct().collect()}
+
+
+def test_copies_are_counted_without_moving_single_rows(spark, scratch):
+    """Zeros of either sign and NaN are equal when grouped; NULLs in different columns aren't."""
+    nan = float("nan")
+    odd = [(0.0, "a"), (-0.0, "a"), (nan, None), (nan, None), (None, "b"), (None, None), (1.0, None)]
+    text = [(float(i), f"{i:040d}") for i in range(2, 20000)]
+    rows = spark.createDataFrame([*odd, *text, *text[:3]], "`a.b` double, text string").repartition(4)
+    rows.write.parquet(f"{scratch}/rows")
+    rows = read_parquet(spark, f"{scratch}/rows")
+    got = with_copies(rows)
+    shuffles = [line for line in got._jdf.queryExecution().executedPlan().toString().split("\n") if "hashpartitioning(" in line]
+    assert sum("text" in line for line in shuffles) == 1 < len(shuffles)  # only rows that may have copies
+    want = rows.groupBy("`a.b`", "text").agg(F.count(F.lit(1)).alias("_copies"))
+    assert normalise(got.collect()) == normalise(want.collect())
