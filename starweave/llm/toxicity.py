@@ -21,6 +21,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ BLOCK = 512
 SHARED = 1 / 32      # words in more than this part of the examples are matrix columns
 EVEN_EXAMPLES = 2    # added to a word's examples, so that few of them prove little
 TOGETHER = 256       # documents multiplied at once
+EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "label": pa.int32()}))
 # What parts words: signs of other scripts and typographic ones, then all ASCII signs.
 _SIGNS = re.compile("[\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\uff00-\uff0f]+")
 _ASCII_SIGNS = bytes(c for c in range(128) if not (chr(c).isalnum() or chr(c) == "_"))
@@ -95,11 +97,11 @@ class Examples:
         self.matrix[self.column[word[dense]], example[dense]] = value[dense]
         word, value, example = word[~dense], value[~dense], example[~dense]
         order = np.lexsort((example, word))
-        word, self.value, self.example = word[order], value[order], example[order]
+        word, self.value, self.example = word[order], value[order], example[order].astype(np.int32)
         part = word.astype(np.int64) * self.blocks + self.example // BLOCK  # one word in one block
         first = np.flatnonzero(np.diff(part, prepend=-1))
         self.part_start = np.append(first, len(part))
-        self.part_block = part[first] % self.blocks
+        self.part_block = (part[first] % self.blocks).astype(np.int32)
         self.part_most = np.maximum.reduceat(self.value, first) if len(first) else self.value
         self.word_start = np.searchsorted(part[first] // self.blocks, np.arange(len(self.places) + 1))
 
@@ -235,12 +237,16 @@ def score(text: Column, examples: Examples) -> Column:
     the share of label 1 among empty examples, or among all labelled documents
     if no example is empty.
     """
-    @F.pandas_udf("score double, evidence array<struct<doc_id:long,similarity:double,label:int>>")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    # Each Python worker holds the examples once, for all its tasks.
+    shared = SparkSession.active().sparkContext.broadcast(examples)
+
+    @F.arrow_udf("score double, evidence array<struct<doc_id:long,similarity:double,label:int>>")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = [row for start in range(0, len(batch), TOGETHER)
-                    for row in examples.score(list(batch[start:start + TOGETHER]))]
-            yield pd.DataFrame({"score": [r[0] for r in rows], "evidence": [r[1] for r in rows]})
+                    for row in shared.value.score(batch.slice(start, TOGETHER).to_pylist())]
+            yield pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.float64()),
+                                              pa.array([r[1] for r in rows], EVIDENCE)], ["score", "evidence"])
     return scored(text)
 
 
